@@ -19,7 +19,7 @@ from tributary.functions.times import hour_of_day_utc, millis_to_timestamp
 from tributary.operators.ordering import prefix_max_and_position, with_table_order
 from tributary.session import new_dir, table_path
 from tributary.sources import files, tables
-from tributary.streaming.run import StreamRunner, snapshot_writer
+from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner, snapshot_writer
 
 WINDOW = "60 minutes"
 ALLOWED_LATENESS = "180 minutes"
@@ -153,10 +153,14 @@ def stored_stream(spark: SparkSession, layout: ActivityLayout) -> DataFrame:
     return spark.readStream.schema(schema).parquet(layout.store)
 
 
-def snapshot(runner: StreamRunner, aggregate: DataFrame, layout: ActivityLayout, name: str) -> DataFrame:
+def snapshot(
+    runner: StreamRunner, aggregate: DataFrame, layout: ActivityLayout, name: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Keep the complete result of a streaming aggregate as the table ``name``, replaced each trigger."""
     table = layout.table(name)
     runner.spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(table)}")
-    runner.drain_each_batch(aggregate, snapshot_writer(table, layout.folder(name)), layout.checkpoint(name), "complete", name)
+    writer = snapshot_writer(table, layout.folder(name))
+    runner.drain_each_batch(aggregate, writer, layout.checkpoint(name), "complete", name, state_partitions)
     return runner.spark.table(table)
 
 
@@ -174,7 +178,8 @@ def activity_counts(spark: SparkSession, json_dir: str) -> DataFrame:
     layout = new_layout(spark)
     with StreamRunner(spark) as runner:
         store_readings(runner, json_dir, layout)
-        return snapshot(runner, label_counts(stored_stream(spark, layout)), layout, "label_counts")
+        counts = label_counts(stored_stream(spark, layout))
+        return snapshot(runner, counts, layout, "label_counts", FEW_KEYS_STATE_PARTITIONS)
 
 
 def activity_hourly(spark: SparkSession, json_dir: str) -> DataFrame:

@@ -92,30 +92,40 @@ def infer_text_types(text: DataFrame) -> DataFrame:
 
     One output row per column: ``position, column_name, data_type``.  The candidate types
     are, in order: int, bigint, double, boolean, timestamp; anything else (or a column
-    with no non-empty value) is string.  All columns are checked in one aggregation.
+    with no non-empty value) is string.
+
+    Every row is unpivoted into ``(position, value)`` cells, each cell gets a bit mask of
+    the types its value fits, and one grouped aggregation ANDs the masks per column.  The
+    masks are combined in each task before the shuffle, so the shuffle carries at most one
+    row per column and task.
     """
-    fits = []
-    for name in text.columns:
-        v = F.when(F.col(name) != "", F.col(name))
-        tests = {
-            "int": v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull(),
-            "bigint": v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull(),
-            "double": v.rlike(DECIMAL_PATTERN) & v.try_cast("double").isNotNull(),
-            "boolean": F.lower(v).isin("true", "false"),
-            "timestamp": v.rlike(ISO_DATETIME_PATTERN) & F.try_to_timestamp(v).isNotNull(),
-        }
-        for t in INFERRED_TYPES:
-            fits.append(F.bool_and(F.when(v.isNotNull(), tests[t])).alias(f"{name}\u0001{t}"))
-    agg = text.agg(*fits)
-    reports = []
-    for pos, name in enumerate(text.columns, start=1):
-        decided = F.lit("string")
-        for t in reversed(INFERRED_TYPES):
-            decided = F.when(F.coalesce(F.col(f"`{name}\u0001{t}`"), F.lit(False)), F.lit(t)).otherwise(decided)
-        reports.append(
-            F.struct(F.lit(pos).alias("position"), F.lit(name).alias("column_name"), decided.alias("data_type"))
+    cells = text.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).alias("value")) for i, c in enumerate(text.columns, 1)])
         )
-    return agg.select(F.inline(F.array(*reports)))
+    ).where((F.col("value").isNotNull()) & (F.col("value") != ""))
+    v = F.col("value")
+    tests = {
+        "int": v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull(),
+        "bigint": v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull(),
+        "double": v.rlike(DECIMAL_PATTERN) & v.try_cast("double").isNotNull(),
+        "boolean": F.lower(v).isin("true", "false"),
+        "timestamp": F.coalesce(F.when(v.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(v).isNotNull()), F.lit(False)),
+    }
+    mask = F.lit(0)
+    for bit, t in enumerate(INFERRED_TYPES):
+        mask = mask.bitwiseOR(F.when(tests[t], F.lit(1 << bit)).otherwise(F.lit(0)))
+    fitted = cells.groupBy("position").agg(F.bit_and(mask).alias("mask"))
+    columns = text.sparkSession.createDataFrame(
+        list(enumerate(text.columns, 1)), "position INT, column_name STRING"
+    )
+    decided = F.lit("string")
+    m = F.coalesce(F.col("mask"), F.lit(0))
+    for bit, t in reversed(list(enumerate(INFERRED_TYPES))):
+        decided = F.when(m.bitwiseAND(F.lit(1 << bit)) != 0, F.lit(t)).otherwise(decided)
+    return columns.join(F.broadcast(fitted), "position", "left").select(
+        "position", "column_name", decided.alias("data_type")
+    )
 
 
 def brand_counts(text: DataFrame) -> DataFrame:

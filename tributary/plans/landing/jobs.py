@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tributary.session import new_dir
 from tributary.sources import tables
-from tributary.streaming.run import StreamRunner, snapshot_writer
+from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner, snapshot_writer
 
 # Declared schema of landing files; Name is stored as bytes without a text annotation and read as UTF-8 text.
 LANDING_SCHEMA = T.StructType(
@@ -84,12 +84,21 @@ def full_refresh(spark: SparkSession, landing_dir: str, table: str, schema: T.St
     return ingest(spark, landing_dir, target, schema), target
 
 
-def name_counts(spark: SparkSession, target: IngestTarget, snapshot_table: str) -> DataFrame:
-    """Follow the ingested table as a stream; keep records and latest time per Name as a snapshot."""
+def name_counts(
+    spark: SparkSession,
+    target: IngestTarget,
+    snapshot_table: str,
+    state_partitions: int | None = FEW_KEYS_STATE_PARTITIONS,
+) -> DataFrame:
+    """Follow the ingested table as a stream; keep records and latest time per Name as a snapshot.
+
+    Event names are few, so the state uses few partitions unless ``state_partitions`` says otherwise.
+    """
     stream = spark.readStream.schema(spark.table(target.table).schema).parquet(target.location)
     agg = stream.groupBy("Name").agg(F.count(F.lit(1)).alias("records"), F.max("Time").alias("latest"))
     root = new_dir(spark, snapshot_table.replace(".", "-"))
     spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(snapshot_table)}")
     with StreamRunner(spark) as runner:
-        runner.drain_each_batch(agg, snapshot_writer(snapshot_table, f"{root}/snapshots"), f"{root}/checkpoint", "complete", "names")
+        writer = snapshot_writer(snapshot_table, f"{root}/snapshots")
+        runner.drain_each_batch(agg, writer, f"{root}/checkpoint", "complete", "names", state_partitions)
     return spark.table(snapshot_table)

@@ -9,11 +9,20 @@ processes the backlog present at start in one or more micro-batches (honouring
 ``maxFilesPerTrigger``), runs the final batch that advances the watermark, and
 stops.  The runner lists and stops only the queries it started, since the
 session may run other streams too.
+
+A stateful query keeps its state in as many partitions as
+``spark.sql.shuffle.partitions`` says when it first starts; the number is then
+fixed in its checkpoint.  Each partition costs a state-store commit per
+micro-batch, so an aggregation over few keys (labels, country codes) should use
+few partitions whatever the input volume: partial aggregation before the shuffle
+already reduces every batch to at most one row per key and task.  Pass
+``state_partitions`` for such queries; otherwise the session setting applies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +30,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tributary.session import unique_name
 from tributary.sources.tables import quote_name
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State partitions for aggregations whose number of keys stays small as data grows.
+FEW_KEYS_STATE_PARTITIONS = 4
+
 
 class StreamRunner:
     """Start streaming queries, wait for them, and stop whatever is still running on exit."""
@@ -45,6 +58,18 @@ class StreamRunner:
         for q in self.active():
             q.stop()
 
+    @contextmanager
+    def _state_partitions(self, partitions: int | None) -> Iterator[None]:
+        if partitions is None:
+            yield
+            return
+        previous = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
     def _finish(self, query: StreamingQuery) -> StreamingQuery:
         self.started.append(query)
         finished = query.awaitTermination(self.timeout_seconds)
@@ -64,10 +89,13 @@ class StreamRunner:
         fmt: str = "parquet",
         output_mode: str = "append",
         name: str = "stream",
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Append the stream's rows to a folder until the current backlog is processed."""
         writer = self._writer(stream, checkpoint, output_mode, name).format(fmt)
-        return self._finish(writer.start(path))
+        with self._state_partitions(state_partitions):
+            query = writer.start(path)
+        return self._finish(query)
 
     def drain_to_table(
         self, stream: DataFrame, table: str, checkpoint: str, name: str = "stream"
@@ -83,10 +111,13 @@ class StreamRunner:
         checkpoint: str,
         output_mode: str = "complete",
         name: str = "stream",
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Hand every micro-batch to ``batch_fn`` until the current backlog is processed."""
         writer = self._writer(stream, checkpoint, output_mode, name).foreachBatch(batch_fn)
-        return self._finish(writer.start())
+        with self._state_partitions(state_partitions):
+            query = writer.start()
+        return self._finish(query)
 
     @staticmethod
     def _writer(stream: DataFrame, checkpoint: str, output_mode: str, name: str) -> DataStreamWriter:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tributary.plans.catalog import jobs as catalog
 from tributary.plans.edits import jobs as edits
 from tributary.plans.menu import jobs as menu
 from tributary.plans.retail import jobs as retail
+from tributary.sources import tables
 
 
 def _plan(df) -> str:
@@ -17,10 +20,10 @@ def _optimized(df) -> str:
 
 
 def test_star_join_broadcasts_small_dimensions_and_prunes_columns(spark, sf001):
-    plan = _plan(menu._wide(spark, sf001))
+    plan = _plan(menu.wide_order_rows(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "ReadSchema: struct<order_id:bigint,user_id:bigint,category_id:int,menu_id:int,final_payment:int>" in (
-        menu._wide(spark, sf001)._jdf.queryExecution().explainString(
+        menu.wide_order_rows(spark, sf001)._jdf.queryExecution().explainString(
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
         )
     )
@@ -53,3 +56,12 @@ def test_top_pages_limits_each_group_before_the_shuffle(spark, sf001):
 def test_aggregations_combine_map_side(spark, sf001):
     plan = _plan(retail.country_revenue(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_create_table_as_refuses_an_existing_name(spark, scratch):
+    df = spark.range(3)
+    spark.sql("DROP TABLE IF EXISTS ctas_test")
+    assert tables.create_table_as(df, "ctas_test", scratch).count() == 3
+    with pytest.raises(Exception):
+        tables.create_table_as(df, "ctas_test", scratch + "-2")
+    assert spark.table("ctas_test").count() == 3

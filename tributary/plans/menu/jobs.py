@@ -131,7 +131,8 @@ def unmatched_orders(
 # --------------------------------------------------------------------------- jobs
 
 
-def _wide(spark: SparkSession, data_dir: str, keep_menu_keys: bool = False) -> DataFrame:
+def wide_order_rows(spark: SparkSession, data_dir: str, keep_menu_keys: bool = False) -> DataFrame:
+    """The wide order rows of the star tables in ``data_dir``, not saved."""
     t = read_star(spark, data_dir)
     return wide_orders(t["menu_orders"], t["members"], t["menu_categories"], t["menu"], keep_menu_keys)
 
@@ -161,22 +162,22 @@ def star_tables_load(spark: SparkSession, data_dir: str, database: str = DEFAULT
 
 def star_wide_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Save the denormalised wide order table as ``<database>.menu_wide`` and read it back."""
-    return save_mart(spark, _wide(spark, data_dir), database, "menu_wide")
+    return save_mart(spark, wide_order_rows(spark, data_dir), database, "menu_wide")
 
 
 def grade_order_counts(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Wide rows per member grade, saved as the mart ``grade_order_counts``."""
-    return save_mart(spark, grade_counts(_wide(spark, data_dir)), database, "grade_order_counts")
+    return save_mart(spark, grade_counts(wide_order_rows(spark, data_dir)), database, "grade_order_counts")
 
 
 def order_line_counts(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Wide rows per order, saved as the mart ``order_line_counts``."""
-    return save_mart(spark, order_counts(_wide(spark, data_dir)), database, "order_line_counts")
+    return save_mart(spark, order_counts(wide_order_rows(spark, data_dir)), database, "order_line_counts")
 
 
 def user_payment_totals(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """List price and amount paid per member and grade, saved as the mart ``user_payment_totals``."""
-    return save_mart(spark, payment_totals(_wide(spark, data_dir)), database, "user_payment_totals")
+    return save_mart(spark, payment_totals(wide_order_rows(spark, data_dir)), database, "user_payment_totals")
 
 
 def discount_mart(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -195,17 +196,17 @@ def discount_mart(spark: SparkSession, data_dir: str, database: str = DEFAULT_DA
 
 def user_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discount per member and grade, keys kept."""
-    return with_discount(payment_totals(_wide(spark, data_dir)))
+    return with_discount(payment_totals(wide_order_rows(spark, data_dir)))
 
 
 def menu_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu items ranked by number of orders, with paid revenue."""
-    return menu_item_popularity(_wide(spark, data_dir, keep_menu_keys=True))
+    return menu_item_popularity(wide_order_rows(spark, data_dir, keep_menu_keys=True))
 
 
 def category_grade_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and paid totals per menu category and member grade."""
-    return category_grade_totals(_wide(spark, data_dir))
+    return category_grade_totals(wide_order_rows(spark, data_dir))
 
 
 def star_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def save_table(df: DataFrame, name: str, location: str, partition_by: list[str]
     return spark.table(name)
 
 
+def create_table_as(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Materialise ``df`` as a new table ``name`` (CREATE TABLE AS SELECT); fails if the name exists."""
+    w = df.write.mode("errorifexists").format("parquet")
+    if location:
+        w = w.option("path", location)
+    w.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def insert_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Append literal rows to a table, matched to its columns by position."""
     target = spark.table(name)

@@ -27,13 +27,13 @@ TABLE_FOLDER_JOBS = {
         catalog.doubled_price, catalog.products_above_price, catalog.temp_view_sql, catalog.limit_rows,
         catalog.group_limit,
         retail.retail_customer_correction, retail.country_revenue, retail.customer_revenue_top,
-        retail.invoice_totals, retail.monthly_country_revenue, retail.count_rows,
+        retail.invoice_totals, retail.monthly_country_revenue, retail.count_rows, retail.invoice_cancellations,
         menu.star_tables_load, menu.star_wide_table, menu.grade_order_counts, menu.order_line_counts,
         menu.user_payment_totals, menu.discount_mart, menu.user_discount, menu.menu_popularity,
         menu.category_grade_revenue, menu.star_orphan_orders, menu.table_scan, menu.describe_schema,
         menu.insert_select,
         edits.edits_bronze, edits.edits_silver, edits.edits_gold, edits.edits_malformed_messages,
-        edits.edits_robot_share, edits.edits_hourly_by_wiki, edits.edits_top_pages, edits.anonymous_edits_hourly,
+        edits.edits_robot_share, edits.edits_hourly_by_wiki, edits.edits_top_pages, edits.anonymous_edits_hourly, edits.edits_unique_messages,
         activity.activity_late_readings, activity.activity_user_counts,
         feed.publish_events,
     ]

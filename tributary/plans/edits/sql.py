@@ -117,6 +117,10 @@ WITH counts AS (
 SELECT * FROM ranked WHERE rank <= 10
 """
 
+UNIQUE_BRONZE_SQL = BRONZE_SQL.replace(
+    "FROM edit_messages", 'FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM edit_messages)'
+)
+
 MALFORMED_SQL = f"""
 SELECT p.topic, p."partition", p."offset", p.kafka_timestamp, p.payload AS value_text
 FROM ({MESSAGES_SQL}) p
@@ -132,4 +136,5 @@ REFERENCE_SQL = {
     "edits_robot_share": ROBOT_SHARE_SQL,
     "edits_top_pages": TOP_PAGES_SQL,
     "edits_malformed_messages": MALFORMED_SQL,
+    "edits_unique_messages": UNIQUE_BRONZE_SQL,
 }

@@ -67,6 +67,19 @@ SELECT InvoiceNo, CASE WHEN CustomerID = 17850 THEN '99999' ELSE StockCode END A
 FROM ({TYPED_INVOICE_LINES_SQL}) t
 """
 
+CANCELLATIONS_SQL = f"""
+WITH cancelled AS (
+  SELECT * FROM ({TYPED_INVOICE_LINES_SQL.replace("FROM invoice_lines", "FROM invoice_lines WHERE starts_with(trim(InvoiceNo), 'C')")}) t
+), dated AS (
+  SELECT *, CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+                 THEN strftime(try_strptime(InvoiceDate, '%m/%d/%Y %H:%M'), '%Y-%m') END AS month
+  FROM cancelled
+)
+SELECT CustomerID, month, count(*) AS lines, CAST(sum(Quantity) AS BIGINT) AS quantity, sum(Quantity * UnitPrice) AS amount
+FROM dated
+GROUP BY CustomerID, month
+"""
+
 REFERENCE_SQL = {
     "count_rows": COUNT_INVOICE_LINES_SQL,
     "country_revenue": REVENUE_BY_COUNTRY_SQL,
@@ -74,4 +87,5 @@ REFERENCE_SQL = {
     "customer_revenue_top": TOP_CUSTOMERS_BY_REVENUE_SQL,
     "monthly_country_revenue": MONTHLY_REVENUE_BY_COUNTRY_SQL,
     "retail_customer_correction": CUSTOMER_STOCK_CODE_FIX_SQL,
+    "invoice_cancellations": CANCELLATIONS_SQL,
 }

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import work_root
+
 # Dimensions up to this many rows are broadcast; larger ones are shuffled.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Number of shuffle partitions that rows with NULL join keys are spread over.
@@ -33,6 +35,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small derived tables (distinct keys, per-block statistics) that are both
+    size-checked and joined, so the work behind them is not done twice.  The checkpoint
+    is a reliable copy on shared storage, so a lost executor does not lose it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def any_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
@@ -87,9 +100,10 @@ def flag_unmatched(
 ) -> DataFrame:
     """Add boolean ``flag``: True when no ``dimension`` row has the same non-NULL ``keys``.
 
-    Dimension keys are de-duplicated first, so repeated keys neither matter nor fan out.
+    Dimension keys are de-duplicated first, so repeated keys neither matter nor fan out;
+    the distinct keys are materialised once, then size-checked and joined.
     """
-    hits = dimension.select(*keys).where(all_not_null(keys)).distinct().withColumn("__hit", F.lit(True))
+    hits = materialize(dimension.select(*keys).where(all_not_null(keys)).distinct().withColumn("__hit", F.lit(True)))
     if has_at_most(hits, broadcast_rows):
         joined = df.join(F.broadcast(hits), keys, "left").select(*df.columns, "__hit")
     else:

@@ -5,8 +5,10 @@ window with no partition, which Spark evaluates in one task.  Here the table
 order (file, row index within the file) is cut into blocks of ``block_rows``
 rows.  A first aggregation gives each block's row count and maximum; a window
 over those few block rows turns them into offsets and the maximum of all earlier
-blocks; a window partitioned by block then finishes the prefix within each
-block.  No task handles more than one block's rows.
+blocks; that small table is materialised once and broadcast when its size allows;
+a window partitioned by block then finishes the prefix within each block.  No
+task handles more than one block's rows, and the table is scanned twice: once for
+the block statistics and once for the rows.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import broadcast_if_small
+from tributary.operators.joins import broadcast_if_small, materialize
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 
@@ -45,12 +47,12 @@ def prefix_max_and_position(
         F.count(F.lit(1)).alias("__rows"), F.max(value_col).alias("__max")
     )
     before = Window.orderBy(FILE, BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = stats.select(
+    prefix = materialize(stats.select(
         FILE,
         BLOCK,
         F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
         F.max("__max").over(before).alias("__block_prev_max"),
-    )
+    ))
     with_prefix = blocked.join(broadcast_if_small(prefix), [FILE, BLOCK], "inner")
     in_block = Window.partitionBy(FILE, BLOCK).orderBy(ROW)
     earlier_in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)

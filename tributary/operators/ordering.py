@@ -21,6 +21,7 @@ from tributary.operators.joins import broadcast_if_small, materialize
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 FILE = "__file"
+FILE_ID = "__file_id"
 ROW = "__row"
 BLOCK = "__block"
 
@@ -42,19 +43,25 @@ def prefix_max_and_position(
     ``ordered`` must carry the columns added by :func:`with_table_order`.  NULL values
     are skipped by the maximum; the first row's previous maximum is NULL.
     """
-    blocked = ordered.withColumn(BLOCK, F.floor(F.col(ROW) / F.lit(block_rows)))
-    stats = blocked.groupBy(FILE, BLOCK).agg(
+    # Rows travel with a 64-bit file id; the path itself stays in the small block table.
+    blocked = ordered.withColumn(FILE_ID, F.xxhash64(FILE)).withColumn(
+        BLOCK, F.floor(F.col(ROW) / F.lit(block_rows))
+    )
+    stats = blocked.groupBy(FILE_ID, FILE, BLOCK).agg(
         F.count(F.lit(1)).alias("__rows"), F.max(value_col).alias("__max")
     )
     before = Window.orderBy(FILE, BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = materialize(stats.select(
-        FILE,
-        BLOCK,
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
-        F.max("__max").over(before).alias("__block_prev_max"),
-    ))
-    with_prefix = blocked.join(broadcast_if_small(prefix), [FILE, BLOCK], "inner")
-    in_block = Window.partitionBy(FILE, BLOCK).orderBy(ROW)
+    prefix = materialize(
+        stats.select(
+            FILE_ID,
+            BLOCK,
+            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
+            F.max("__max").over(before).alias("__block_prev_max"),
+        )
+    )
+    rows = blocked.drop(FILE)
+    with_prefix = rows.join(broadcast_if_small(prefix), [FILE_ID, BLOCK], "inner")
+    in_block = Window.partitionBy(FILE_ID, BLOCK).orderBy(ROW)
     earlier_in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_prefix.withColumn(position_col, F.col("__offset") + F.row_number().over(in_block))
@@ -62,5 +69,5 @@ def prefix_max_and_position(
             prev_max_col,
             F.greatest(F.col("__block_prev_max"), F.max(value_col).over(earlier_in_block)),
         )
-        .drop("__offset", "__block_prev_max", BLOCK)
+        .drop("__offset", "__block_prev_max", BLOCK, FILE_ID)
     )

@@ -137,13 +137,20 @@ def new_layout(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Activit
     return ActivityLayout(new_dir(spark, "activity"), database)
 
 
-def store_readings(runner: StreamRunner, json_dir: str, layout: ActivityLayout, schema: T.StructType | None = None) -> DataFrame:
-    """Append the readings of every new JSON file to the stored table, one file per trigger.
+def store_readings(
+    runner: StreamRunner,
+    json_dir: str,
+    layout: ActivityLayout,
+    schema: T.StructType | None = None,
+    files_per_trigger: int = 1,
+) -> DataFrame:
+    """Append the readings of every new JSON file to the stored table, ``files_per_trigger`` per trigger.
 
     Running it again with the same layout adds only files that arrived since.
     """
     schema = schema or files.infer_json_schema(runner.spark, json_dir)
-    runner.drain_to_path(reading_stream(runner.spark, json_dir, schema), layout.store, layout.checkpoint("store"), name="store")
+    stream = reading_stream(runner.spark, json_dir, schema, files_per_trigger)
+    runner.drain_to_path(stream, layout.store, layout.checkpoint("store"), name="store")
     return runner.spark.read.parquet(layout.store)
 
 
@@ -167,36 +174,40 @@ def snapshot(
 # --------------------------------------------------------------------------- jobs on JSON files
 
 
-def activity_store(spark: SparkSession, json_dir: str) -> DataFrame:
+def activity_store(spark: SparkSession, json_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the JSON readings into a stored table and return its rows."""
     with StreamRunner(spark) as runner:
-        return store_readings(runner, json_dir, new_layout(spark))
+        return store_readings(runner, json_dir, new_layout(spark), files_per_trigger=files_per_trigger)
 
 
-def activity_counts(spark: SparkSession, json_dir: str) -> DataFrame:
+def activity_counts(spark: SparkSession, json_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Store the readings, then keep a running count per label as a snapshot table."""
     layout = new_layout(spark)
     with StreamRunner(spark) as runner:
-        store_readings(runner, json_dir, layout)
+        store_readings(runner, json_dir, layout, files_per_trigger=files_per_trigger)
         counts = label_counts(stored_stream(spark, layout))
         return snapshot(runner, counts, layout, "label_counts", FEW_KEYS_STATE_PARTITIONS)
 
 
-def activity_hourly(spark: SparkSession, json_dir: str) -> DataFrame:
+def activity_hourly(spark: SparkSession, json_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Complete hourly counts per label: every window, no reading dropped."""
     layout = new_layout(spark)
     schema = files.infer_json_schema(spark, json_dir)
     with StreamRunner(spark) as runner:
-        agg = hourly_label_counts(reading_stream(spark, json_dir, schema))
+        agg = hourly_label_counts(reading_stream(spark, json_dir, schema, files_per_trigger))
         return snapshot(runner, agg, layout, "hourly_counts")
 
 
-def activity_hourly_closed(spark: SparkSession, json_dir: str) -> DataFrame:
-    """Hourly counts emitted once per window after the watermark closes it; late readings dropped."""
+def activity_hourly_closed(spark: SparkSession, json_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Hourly counts emitted once per window after the watermark closes it; late readings dropped.
+
+    Which readings count as late depends on how files are grouped into triggers, so the
+    result is defined for a given ``files_per_trigger``.
+    """
     layout = new_layout(spark)
     schema = files.infer_json_schema(spark, json_dir)
     with StreamRunner(spark) as runner:
-        agg = hourly_label_counts(reading_stream(spark, json_dir, schema))
+        agg = hourly_label_counts(reading_stream(spark, json_dir, schema, files_per_trigger))
         runner.drain_to_path(agg, layout.folder("hourly_closed"), layout.checkpoint("hourly_closed"), name="hourly_closed")
         return spark.read.parquet(layout.folder("hourly_closed"))
 

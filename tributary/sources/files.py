@@ -95,9 +95,13 @@ def read_json_lines(
     return reader.json(path)
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema Spark infers from a batch read of JSON-lines files, to be fixed for a stream."""
-    return spark.read.json(path).schema
+def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> T.StructType:
+    """Schema Spark infers from a batch read of JSON-lines files, to be fixed for a stream.
+
+    Inference reads every record; on large backlogs a ``sampling_ratio`` below 1 reads a
+    sample instead, at the risk of missing a field or type that only rare records carry.
+    """
+    return spark.read.option("samplingRatio", sampling_ratio).json(path).schema
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

@@ -19,7 +19,7 @@ from tributary.functions.times import hour_of_day_utc, millis_to_timestamp
 from tributary.operators.ordering import prefix_max_and_position, with_table_order
 from tributary.session import new_dir, table_path
 from tributary.sources import files, tables
-from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner, snapshot_writer
+from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner
 
 WINDOW = "60 minutes"
 ALLOWED_LATENESS = "180 minutes"
@@ -166,9 +166,9 @@ def snapshot(
     """Keep the complete result of a streaming aggregate as the table ``name``, replaced each trigger."""
     table = layout.table(name)
     runner.spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(table)}")
-    writer = snapshot_writer(table, layout.folder(name))
-    runner.drain_each_batch(aggregate, writer, layout.checkpoint(name), "complete", name, state_partitions)
-    return runner.spark.table(table)
+    return runner.drain_to_snapshot(
+        aggregate, table, layout.folder(name), layout.checkpoint(name), name=name, state_partitions=state_partitions
+    )
 
 
 # --------------------------------------------------------------------------- jobs on JSON files

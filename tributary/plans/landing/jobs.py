@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tributary.session import new_dir
 from tributary.sources import tables
-from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner, snapshot_writer
+from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner
 
 # Declared schema of landing files; Name is stored as bytes without a text annotation and read as UTF-8 text.
 LANDING_SCHEMA = T.StructType(
@@ -99,6 +99,6 @@ def name_counts(
     root = new_dir(spark, snapshot_table.replace(".", "-"))
     spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(snapshot_table)}")
     with StreamRunner(spark) as runner:
-        writer = snapshot_writer(snapshot_table, f"{root}/snapshots")
-        runner.drain_each_batch(agg, writer, f"{root}/checkpoint", "complete", "names", state_partitions)
-    return spark.table(snapshot_table)
+        return runner.drain_to_snapshot(
+            agg, snapshot_table, f"{root}/snapshots", f"{root}/checkpoint", name="names", state_partitions=state_partitions
+        )

@@ -125,6 +125,26 @@ class StreamRunner:
             query = writer.start()
         return self._finish(query)
 
+    def drain_to_snapshot(
+        self,
+        aggregate: DataFrame,
+        table: str,
+        root: str,
+        checkpoint: str,
+        order: list[Column] | None = None,
+        name: str = "snapshot",
+        state_partitions: int | None = None,
+    ) -> DataFrame:
+        """Keep the complete result of a streaming aggregate as ``table``, replaced on each trigger.
+
+        Micro-batches run in the stream's own session, so the caller's session refreshes
+        the table afterwards instead of serving a cached, older snapshot.
+        """
+        writer = snapshot_writer(table, root, order)
+        self.drain_each_batch(aggregate, writer, checkpoint, "complete", name, state_partitions)
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
     @staticmethod
     def _writer(stream: DataFrame, checkpoint: str, output_mode: str, name: str) -> DataStreamWriter:
         return (

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from tests.helpers import rows_of, spark_rows
+from tributary.session import new_dir, unique_name
 from tributary.streaming.run import StreamRunner, snapshot_writer
 
 
@@ -33,3 +37,21 @@ def test_runner_drains_complete_aggregate_and_stops(spark, scratch):
         second = runner.drain_to_snapshot(stream, "runner_test", scratch + "/snap", scratch + "/ck")
     assert spark_rows(second) == rows_of([("a", 2), ("b", 2)])
     assert spark_rows(spark.table("runner_test")) == rows_of([("a", 2), ("b", 2)])
+
+
+labels = st.lists(st.sampled_from(["sit", "walk", "bike", None]), min_size=1, max_size=30)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=labels, cuts=st.lists(st.integers(0, 30), max_size=3))
+def test_drained_counts_equal_batch_counts_however_files_are_split(spark, values, cuts):
+    root = new_dir(spark, "split")
+    bounds = sorted({0, len(values), *[c % (len(values) + 1) for c in cuts]})
+    for lo, hi in zip(bounds, bounds[1:]):
+        spark.createDataFrame([(v,) for v in values[lo:hi]], "gt string").coalesce(1).write.mode("append").parquet(root + "/src")
+    stream = spark.readStream.schema("gt string").option("maxFilesPerTrigger", 1).parquet(root + "/src")
+    table = unique_name("split_counts")
+    with StreamRunner(spark) as runner:
+        drained = runner.drain_to_snapshot(stream.groupBy("gt").count(), table, root + "/snap", root + "/ck", state_partitions=2)
+    batch = spark.read.parquet(root + "/src").groupBy("gt").count()
+    assert spark_rows(drained) == spark_rows(batch)

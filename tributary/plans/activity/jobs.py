@@ -163,9 +163,14 @@ def stored_stream(spark: SparkSession, layout: ActivityLayout) -> DataFrame:
 def snapshot(
     runner: StreamRunner, aggregate: DataFrame, layout: ActivityLayout, name: str, state_partitions: int | None = None
 ) -> DataFrame:
-    """Keep the complete result of a streaming aggregate as the table ``name``, replaced each trigger."""
+    """Keep the complete result of a streaming aggregate as the table ``name``, replaced each trigger.
+
+    A table of the same name kept by another layout is dropped first; one of this layout stays.
+    """
     table = layout.table(name)
-    runner.spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(table)}")
+    location = tables.table_location(runner.spark, table)
+    if location is not None and layout.folder(name).removeprefix("file:") not in location:
+        runner.spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(table)}")
     return runner.drain_to_snapshot(
         aggregate, table, layout.folder(name), layout.checkpoint(name), name=name, state_partitions=state_partitions
     )

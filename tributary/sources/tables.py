@@ -111,6 +111,14 @@ def insert_select(spark: SparkSession, source: str, target: str, overwrite: bool
     return spark.table(target)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location of a table, or None if the table does not exist."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column names and SQL types of a table: ``position, col_name, data_type``."""
     rows = [

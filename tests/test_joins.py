@@ -27,9 +27,9 @@ def test_flag_unmatched_shuffled_equals_broadcast(spark, sf001):
 def test_left_join_spreads_null_keys_without_losing_rows(spark):
     left = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (2, "d")] * 3, "k int, v string")
     right = spark.createDataFrame([(1, "x"), (None, "never")], "k int, w string")
-    got = spark_rows(left_join_spread_nulls(left, right, ["k"], buckets=4))
-    want = [(None, "a", None), (None, "b", None), (1, "c", "x"), (2, "d", None)] * 3
-    assert got == rows_of(want)
+    want = rows_of([(None, "a", None), (None, "b", None), (1, "c", "x"), (2, "d", None)] * 3)
+    assert spark_rows(left_join_spread_nulls(left, right, ["k"], buckets=4, broadcast_rows=0)) == want
+    assert spark_rows(left_join_spread_nulls(left, right, ["k"])) == want
 
 
 def test_inventory_decodes_partition_values(spark, scratch):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tributary.operators.merge import merge
 from tributary.plans.catalog import jobs as catalog
 from tributary.plans.edits import jobs as edits
 from tributary.plans.menu import jobs as menu
@@ -65,3 +67,11 @@ def test_create_table_as_refuses_an_existing_name(spark, scratch):
     with pytest.raises(Exception):
         tables.create_table_as(df, "ctas_test", scratch + "-2")
     assert spark.table("ctas_test").count() == 3
+
+
+def test_merge_with_small_source_does_not_shuffle_the_target(spark, sf001):
+    typed = retail.typed_invoice_lines(spark, sf001)
+    source = spark.createDataFrame([("85123A", 1.5)], "StockCode string, UnitPrice double")
+    plan = _plan(merge(typed, source, ["StockCode"], ["UnitPrice"], insert=False).where(F.lit(True)))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan

@@ -59,17 +59,26 @@ def left_join_spread_nulls(
     right: DataFrame,
     keys: list[str],
     buckets: int = DEFAULT_NULL_SALT_BUCKETS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Left outer equi-join on ``keys`` whose NULL-key left rows are spread over ``buckets`` partitions.
-
-    The result has the left columns in their order, then the right non-key columns.
+    """Left outer equi-join on ``keys`` that never sends all NULL-key rows to one task.
+
+    A right side proven to hold at most ``broadcast_rows`` rows is broadcast, so the left
+    side is not shuffled at all.  Otherwise both sides are shuffled on the keys, and left
+    rows whose key is NULL (they can never match) are spread over ``buckets`` partitions
+    by a salt column.  ``right`` should be cheap to read twice (a table or a
+    materialised result), since the size check reads it.  The result has the left
+    columns in their order, then the right non-key columns.
     """
+    right_cols = [c for c in right.columns if c not in keys]
+    matchable = right.where(all_not_null(keys))
+    if has_at_most(matchable, broadcast_rows):
+        joined = left.join(F.broadcast(matchable), keys, "left")
+        return joined.select(*left.columns, *right_cols)
     salted_left = left.withColumn(
         SALT, F.when(any_null(keys), (F.rand(17) * buckets).cast("int")).otherwise(F.lit(0))
     )
-    salted_right = right.where(all_not_null(keys)).withColumn(SALT, F.lit(0))
-    joined = salted_left.join(salted_right, keys + [SALT], "left")
-    right_cols = [c for c in right.columns if c not in keys]
+    joined = salted_left.join(matchable.withColumn(SALT, F.lit(0)), keys + [SALT], "left")
     return joined.select(*left.columns, *right_cols)
 
 
@@ -104,8 +113,5 @@ def flag_unmatched(
     the distinct keys are materialised once, then size-checked and joined.
     """
     hits = materialize(dimension.select(*keys).where(all_not_null(keys)).distinct().withColumn("__hit", F.lit(True)))
-    if has_at_most(hits, broadcast_rows):
-        joined = df.join(F.broadcast(hits), keys, "left").select(*df.columns, "__hit")
-    else:
-        joined = left_join_spread_nulls(df, hits, keys)
+    joined = left_join_spread_nulls(df, hits, keys, broadcast_rows=broadcast_rows)
     return joined.withColumn(flag, F.col("__hit").isNull()).drop("__hit")

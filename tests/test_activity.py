@@ -96,3 +96,38 @@ def test_store_restart_adds_only_new_files(spark, scratch):
         fh.write(json.dumps({"Arrival_Time": 4, "Index": 2, "gt": None}) + "\n")
     with StreamRunner(spark) as runner:
         assert activity.store_readings(runner, folder, layout, schema=first.drop("event_time").withColumnRenamed("User_ID", "Index").schema).count() == 4
+
+
+def _brute_sessions(rows, gap):
+    out = []
+    for user in sorted({u for u, _, _ in rows}):
+        times = sorted((t, g) for u, t, g in rows if u == user and t is not None)
+        groups, last = [], None
+        for t, g in times:
+            if last is None or t - last > gap:
+                groups.append([])
+            groups[-1].append((t, g))
+            last = t
+        for i, grp in enumerate(groups, start=1):
+            counts = {}
+            for _, g in grp:
+                if g is not None:
+                    counts[g] = counts.get(g, 0) + 1
+            label = sorted(counts, key=lambda g: (-counts[g], g))[0] if counts else None
+            t0 = datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=grp[0][0])
+            t1 = datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=grp[-1][0])
+            out.append((user, i, t0, t1, len(grp), label))
+    return out
+
+
+def test_sessions_match_brute_force(spark):
+    gap = 1000
+    # Made-up readings: exact-gap and gap+1 steps, equal times, far jumps, NULL times and labels.
+    rows = [
+        (1, 0, "sit"), (1, 1000, "sit"), (1, 2001, "walk"), (1, 2001, "walk"), (1, 2999, None),
+        (1, 7000, None), (1, 7999, "bike"), (1, 8000, "sit"), (1, None, "sit"),
+        (2, 5, "walk"), (2, 1006, "sit"), (2, 3000, "sit"), (2, 3500, "walk"), (2, 3999, "walk"), (2, 3999, "sit"),
+    ]
+    df = spark.createDataFrame(rows, "Index bigint, Arrival_Time bigint, gt string")
+    got = spark_rows(activity.reading_sessions(df, gap_ms=gap))
+    assert got == rows_of(_brute_sessions(rows, gap))

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.times import hour_of_day_utc, millis_to_timestamp
+from tributary.operators.joins import materialize
 from tributary.operators.ordering import prefix_max_and_position, with_table_order
+from tributary.operators.ranking import top_n_per_group
 from tributary.session import new_dir, table_path
 from tributary.sources import files, tables
 from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner
@@ -24,6 +26,7 @@ from tributary.streaming.run import FEW_KEYS_STATE_PARTITIONS, StreamRunner
 WINDOW = "60 minutes"
 ALLOWED_LATENESS = "180 minutes"
 LATENESS_MS = 180 * 60 * 1000
+SESSION_GAP_MS = 30 * 60 * 1000
 DEFAULT_DATABASE = "activity"
 
 
@@ -101,6 +104,62 @@ def late_readings(ordered: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFra
     )
 
 
+def reading_sessions(readings: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions per participant: runs of readings in time order with no gap over ``gap_ms``.
+
+    Time is cut into buckets ``gap_ms`` wide.  Two readings of one bucket are less than
+    ``gap_ms`` apart, so a session can only start at a bucket's first reading, and it does
+    exactly when the participant has no reading in the previous bucket or the previous
+    bucket's last reading is more than ``gap_ms`` earlier.  All work therefore happens on
+    per-bucket aggregates, whose size follows the time span rather than the number of
+    readings: no task ever sorts one participant's readings.
+
+    Output: ``User_ID, session`` (1, 2, ... in time order), ``start_time, end_time``,
+    ``readings`` and ``label``, the most frequent non-NULL activity label of the session
+    (ties broken by label text; NULL when none).  Readings without a time are left out.
+    """
+    r = readings.where(F.col("Arrival_Time").isNotNull()).select(
+        F.col("Index").alias("User_ID"),
+        "Arrival_Time",
+        "gt",
+        F.floor(F.col("Arrival_Time") / F.lit(gap_ms)).alias("__bucket"),
+    )
+    buckets = materialize(
+        r.groupBy("User_ID", "__bucket").agg(
+            F.min("Arrival_Time").alias("__first"),
+            F.max("Arrival_Time").alias("__last"),
+            F.count(F.lit(1)).alias("__rows"),
+        )
+    )
+    previous = buckets.select("User_ID", (F.col("__bucket") + 1).alias("__bucket"), F.col("__last").alias("__prev_last"))
+    starts = buckets.join(previous, ["User_ID", "__bucket"], "left").withColumn(
+        "__starts",
+        (F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") > F.lit(gap_ms))).cast("int"),
+    )
+    running = Window.partitionBy("User_ID").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = materialize(starts.withColumn("session", F.sum("__starts").over(running).cast("int")))
+    sessions = numbered.groupBy("User_ID", "session").agg(
+        F.min("__first").alias("__start"), F.max("__last").alias("__end"), F.sum("__rows").alias("readings")
+    )
+    label_counts = (
+        r.where(F.col("gt").isNotNull())
+        .groupBy("User_ID", "__bucket", "gt")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .join(numbered.select("User_ID", "__bucket", "session"), ["User_ID", "__bucket"])
+        .groupBy("User_ID", "session", "gt")
+        .agg(F.sum("__n").alias("__n"))
+    )
+    top_label = top_n_per_group(label_counts, ["User_ID", "session"], 1, [F.desc("__n"), F.asc("gt")], "__rank")
+    return sessions.join(top_label.select("User_ID", "session", F.col("gt").alias("label")), ["User_ID", "session"], "left").select(
+        "User_ID",
+        "session",
+        millis_to_timestamp("__start").alias("start_time"),
+        millis_to_timestamp("__end").alias("end_time"),
+        F.col("readings").cast("bigint").alias("readings"),
+        "label",
+    )
+
+
 # --------------------------------------------------------------------------- streams
 
 
@@ -229,6 +288,11 @@ def activity_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_readings(with_table_order(_readings(spark, data_dir)))
 
 
+def activity_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Activity sessions per participant, split where readings pause for over 30 minutes."""
+    return reading_sessions(_readings(spark, data_dir), gap_ms)
+
+
 def activity_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per participant and activity label."""
     return user_label_counts(_readings(spark, data_dir))

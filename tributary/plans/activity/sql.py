@@ -20,7 +20,25 @@ FROM with_prev
 WHERE prev_max - Arrival_Time > 10800000
 """
 
+SESSIONS_SQL = """
+WITH r AS (
+  SELECT "Index" AS User_ID, Arrival_Time AS t, gt FROM activity_readings WHERE Arrival_Time IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY User_ID ORDER BY t) <= 1800000 THEN 0 ELSE 1 END AS brk FROM r
+), s AS (
+  SELECT *, CAST(sum(brk) OVER (PARTITION BY User_ID ORDER BY t, brk DESC ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session FROM g
+), sess AS (
+  SELECT User_ID, session, min(t) AS t0, max(t) AS t1, count(*) AS readings FROM s GROUP BY User_ID, session
+), lab AS (
+  SELECT User_ID, session, gt, row_number() OVER (PARTITION BY User_ID, session ORDER BY count(*) DESC, gt) AS rn
+  FROM s WHERE gt IS NOT NULL GROUP BY User_ID, session, gt
+)
+SELECT sess.User_ID, sess.session, epoch_ms(t0) AS start_time, epoch_ms(t1) AS end_time, readings, lab.gt AS label
+FROM sess LEFT JOIN lab ON sess.User_ID = lab.User_ID AND sess.session = lab.session AND lab.rn = 1
+"""
+
 REFERENCE_SQL = {
     "activity_user_counts": USER_LABEL_COUNTS_SQL,
     "activity_late_readings": LATE_READINGS_SQL,
+    "activity_sessions": SESSIONS_SQL,
 }

@@ -124,20 +124,24 @@ def reading_sessions(readings: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
         "gt",
         F.floor(F.col("Arrival_Time") / F.lit(gap_ms)).alias("__bucket"),
     )
-    buckets = materialize(
-        r.groupBy("User_ID", "__bucket").agg(
-            F.min("Arrival_Time").alias("__first"),
-            F.max("Arrival_Time").alias("__last"),
-            F.count(F.lit(1)).alias("__rows"),
-        )
+    buckets = r.groupBy("User_ID", "__bucket").agg(
+        F.min("Arrival_Time").alias("__first"),
+        F.max("Arrival_Time").alias("__last"),
+        F.count(F.lit(1)).alias("__rows"),
     )
-    previous = buckets.select("User_ID", (F.col("__bucket") + 1).alias("__bucket"), F.col("__last").alias("__prev_last"))
-    starts = buckets.join(previous, ["User_ID", "__bucket"], "left").withColumn(
-        "__starts",
-        (F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") > F.lit(gap_ms))).cast("int"),
+    # One window per participant over its non-empty buckets (bounded by the time span).
+    in_order = Window.partitionBy("User_ID").orderBy("__bucket")
+    starts = (
+        F.lag("__bucket").over(in_order).isNull()
+        | (F.lag("__bucket").over(in_order) != F.col("__bucket") - 1)
+        | (F.col("__first") - F.lag("__last").over(in_order) > F.lit(gap_ms))
+    )
+    running = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = materialize(
+        buckets.withColumn("__starts", starts.cast("int")).withColumn(
+            "session", F.sum("__starts").over(running).cast("int")
+        )
     )
-    running = Window.partitionBy("User_ID").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = materialize(starts.withColumn("session", F.sum("__starts").over(running).cast("int")))
     sessions = numbered.groupBy("User_ID", "session").agg(
         F.min("__first").alias("__start"), F.max("__last").alias("__end"), F.sum("__rows").alias("readings")
     )

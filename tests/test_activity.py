@@ -86,7 +86,7 @@ def test_store_restart_adds_only_new_files(spark, scratch):
     folder = scratch.removeprefix("file:") + "/json"
     _json_files(folder, [[1, 2], [3]])
     layout = activity.ActivityLayout(scratch + "/layout", "activity")
-    spark.sql("CREATE DATABASE IF NOT EXISTS activity")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS activity LOCATION '{scratch}/activity.db'")
     with StreamRunner(spark) as runner:
         first = activity.store_readings(runner, folder, layout)
         assert first.columns == ["Arrival_Time", "User_ID", "gt", "event_time"]

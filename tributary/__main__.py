@@ -34,6 +34,7 @@ TABLE_FOLDER_JOBS = {
         menu.insert_select,
         edits.edits_bronze, edits.edits_silver, edits.edits_gold, edits.edits_malformed_messages,
         edits.edits_robot_share, edits.edits_hourly_by_wiki, edits.edits_top_pages, edits.anonymous_edits_hourly, edits.edits_unique_messages,
+        edits.edits_delivery_delay,
         activity.activity_late_readings, activity.activity_user_counts, activity.activity_sessions,
         feed.publish_events,
     ]

@@ -121,6 +121,16 @@ UNIQUE_BRONZE_SQL = BRONZE_SQL.replace(
     "FROM edit_messages", 'FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM edit_messages)'
 )
 
+DELIVERY_DELAY_SQL = f"""
+WITH timed AS (
+  SELECT b.wikipedia,
+         epoch_us(b.kafka_timestamp) // 1000000 - epoch_us(CAST({EDIT_TIME} AS TIMESTAMP)) // 1000000 AS delay
+  FROM ({BRONZE_SQL}) b
+)
+SELECT wikipedia, count(*) AS edits, count_if(delay > 3600) AS late_edits, max(delay) AS max_delay_seconds
+FROM timed WHERE delay IS NOT NULL GROUP BY wikipedia
+"""
+
 MALFORMED_SQL = f"""
 SELECT p.topic, p."partition", p."offset", p.kafka_timestamp, p.payload AS value_text
 FROM ({MESSAGES_SQL}) p
@@ -137,4 +147,5 @@ REFERENCE_SQL = {
     "edits_top_pages": TOP_PAGES_SQL,
     "edits_malformed_messages": MALFORMED_SQL,
     "edits_unique_messages": UNIQUE_BRONZE_SQL,
+    "edits_delivery_delay": DELIVERY_DELAY_SQL,
 }

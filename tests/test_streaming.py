@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -55,3 +57,13 @@ def test_drained_counts_equal_batch_counts_however_files_are_split(spark, values
         drained = runner.drain_to_snapshot(stream.groupBy("gt").count(), table, root + "/snap", root + "/ck", state_partitions=2)
     batch = spark.read.parquet(root + "/src").groupBy("gt").count()
     assert spark_rows(drained) == spark_rows(batch)
+
+
+def test_snapshot_writer_keeps_only_its_newest_snapshots(spark, scratch):
+    spark.sql("DROP TABLE IF EXISTS snapshot_keep")
+    write = snapshot_writer("snapshot_keep", scratch, keep=2)
+    for batch_id in range(4):
+        write(spark.createDataFrame([("a", batch_id)], "k string, n bigint"), batch_id)
+    folders = sorted(os.listdir(scratch.removeprefix("file:")))
+    assert folders == ["snapshot-000000002", "snapshot-000000003"]
+    assert spark_rows(spark.table("snapshot_keep")) == [("a", 3)]

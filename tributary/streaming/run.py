@@ -155,15 +155,25 @@ class StreamRunner:
         )
 
 
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder through the Hadoop file system the path belongs to."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def snapshot_writer(
-    table: str, root: str, order: list[Column] | None = None
+    table: str, root: str, order: list[Column] | None = None, keep: int = 2
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces ``table`` with each batch's complete result.
 
     Batch ``n`` is written to its own folder ``<root>/snapshot-<n>`` and the table is then
     pointed at it, so readers always see a whole snapshot and a retried batch simply
-    rewrites the same folder.  Earlier snapshot folders are kept as history.
+    rewrites the same folder.  Of the snapshots written by this writer, the newest
+    ``keep`` are kept and older ones are deleted once the table has moved on, so a
+    long-running stream does not pile up one folder per trigger.  Folders written by
+    earlier runs are left untouched.
     """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -175,5 +185,9 @@ def snapshot_writer(
             spark.catalog.refreshTable(table)
         else:
             spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION '{path}'")
+        if path not in written:
+            written.append(path)
+        while len(written) > max(keep, 1):
+            _delete_folder(spark, written.pop(0))
 
     return write

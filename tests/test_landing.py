@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
+import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 from tests.helpers import rows_of, spark_rows
 from tributary.plans.landing import jobs as landing
 
@@ -44,3 +48,23 @@ def test_resumable_ingest_and_full_refresh(spark, scratch):
     assert spark_rows(refreshed) == spark_rows(table)
     again, _ = landing.full_refresh(spark, landing_dir, target.table)
     assert spark_rows(again) == spark_rows(table)
+
+
+def test_duplicate_records_match_brute_force(spark, scratch):
+    landing_dir = scratch + "/dups"
+    # Made-up deliveries: record 1 twice in one file and once in another, record 5 once.
+    _delivery(spark, _rows(0, 2, "a") + _rows(1, 1, "a"), landing_dir)
+    _delivery(spark, _rows(1, 1, "b") + _rows(5, 1, "b"), landing_dir)
+    got = spark_rows(landing.duplicate_records(spark, landing_dir).select("No", "copies", "total_copies"))
+    per_file = collections.Counter()
+    local = landing_dir.removeprefix("file:")
+    for name in os.listdir(local):
+        if name.endswith(".parquet"):
+            for no in pq.read_table(os.path.join(local, name)).column("No").to_pylist():
+                per_file[(no, name)] += 1
+    totals = collections.Counter()
+    for (no, _), n in per_file.items():
+        totals[no] += n
+    want = [(no, n, totals[no]) for (no, _), n in per_file.items() if totals[no] > 1]
+    assert got == rows_of(want)
+    assert {r[0] for r in got} == {Decimal(1)}

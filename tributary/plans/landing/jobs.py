@@ -73,6 +73,27 @@ def reconcile(spark: SparkSession, landing_dir: str, table: str, schema: T.Struc
     return spark.createDataFrame([(source_rows, target_rows)], "source_rows BIGINT, target_rows BIGINT")
 
 
+def duplicate_records(spark: SparkSession, landing_dir: str, schema: T.StructType = LANDING_SCHEMA) -> DataFrame:
+    """Landing records delivered more than once (same ``No``), with the files that carry them.
+
+    One row per record number and file: ``copies`` in that file and ``total_copies`` over
+    all files.  Copies are counted per (record, file) inside each task first, so a record
+    copied many times costs one row per file rather than one per copy.
+    """
+    files = spark.read.schema(schema).parquet(landing_dir).select(
+        "No", F.col("_metadata.file_path").alias("file")
+    )
+    per_file = files.where(F.col("No").isNotNull()).groupBy("No", "file").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = (
+        per_file.groupBy("No")
+        .agg(F.sum("copies").alias("total_copies"))
+        .where(F.col("total_copies") > 1)
+    )
+    return per_file.join(repeated, "No").select(
+        "No", "file", "copies", F.col("total_copies").cast("bigint").alias("total_copies")
+    )
+
+
 def full_refresh(spark: SparkSession, landing_dir: str, table: str, schema: T.StructType = LANDING_SCHEMA) -> tuple[DataFrame, IngestTarget]:
     """Drop ``table`` and its progress record, then ingest every landing file again.
 

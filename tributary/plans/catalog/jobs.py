@@ -176,43 +176,43 @@ def first_rows(text: DataFrame, n: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------- jobs on CSV files
 
 
-def csv_raw_read(spark: SparkSession, csv_path: str) -> DataFrame:
+def csv_raw_read(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV file without a header: each record, the header line included, is a row of text."""
-    return files.read_csv_raw(spark, csv_path)
+    return files.read_csv_raw(spark, csv_path, multi_line)
 
 
-def csv_header_read(spark: SparkSession, csv_path: str) -> DataFrame:
+def csv_header_read(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV file taking column names from its first line; all values stay text."""
-    return files.read_csv_header(spark, csv_path)
+    return files.read_csv_header(spark, csv_path, multi_line)
 
 
-def csv_infer_schema(spark: SparkSession, csv_path: str) -> DataFrame:
+def csv_infer_schema(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
     """Infer the column types of a CSV file with a header and report the schema."""
-    return infer_text_types(files.read_csv_header(spark, csv_path))
+    return infer_text_types(files.read_csv_header(spark, csv_path, multi_line))
 
 
 def product_catalog_to_parquet(
-    spark: SparkSession, csv_path: str, parquet_path: str, view: str = "products"
+    spark: SparkSession, csv_path: str, parquet_path: str, view: str = "products", multi_line: bool = True
 ) -> DataFrame:
     """Type the product CSV by the declared schema, save it as Parquet (replacing earlier output).
 
     Returns the Parquet folder read back, also registered as the session view ``view``.
     """
-    text = files.read_csv_as_text(spark, csv_path, PRODUCT_COLUMNS)
+    text = files.read_csv_as_text(spark, csv_path, PRODUCT_COLUMNS, multi_line)
     files.write_parquet(type_products(text), parquet_path, mode="overwrite")
     typed = spark.read.parquet(parquet_path)
     typed.createOrReplaceTempView(view)
     return typed
 
 
-def product_brand_report(spark: SparkSession, csv_path: str) -> DataFrame:
+def product_brand_report(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
     """Brands of the product CSV ranked by number of catalogue rows."""
-    return rank_brands(files.read_csv_header(spark, csv_path))
+    return rank_brands(files.read_csv_header(spark, csv_path, multi_line))
 
 
-def take_rows(spark: SparkSession, csv_path: str, n: int = 10) -> DataFrame:
+def take_rows(spark: SparkSession, csv_path: str, n: int = 10, multi_line: bool = True) -> DataFrame:
     """Preview the first ``n`` data rows of the product CSV, with their 1-based position."""
-    return first_rows(files.read_csv_header(spark, csv_path), n)
+    return first_rows(files.read_csv_header(spark, csv_path, multi_line), n)
 
 
 # --------------------------------------------------------------------------- jobs on the catalogue table

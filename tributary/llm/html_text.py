@@ -155,28 +155,32 @@ def main_text(html: str | None) -> str:
     if any(b.article and not b.furniture for b in blocks):
         blocks = [b for b in blocks if b.article]
     labels = [_first_pass(b) for b in blocks]
-    before, after = labels[:], labels[:]
-    for i in range(1, len(labels)):
-        before[i] = before[i - 1] if labels[i] is None else labels[i]
-    for i in range(len(labels) - 2, -1, -1):
-        after[i] = after[i + 1] if labels[i] is None else labels[i]
-    distance, kept = 0, []
-    ahead = _distances(labels)
-    for i, block in enumerate(blocks):
-        distance = 0 if labels[i] is not None else distance + 1
-        nearest = before[i] if after[i] is None or (before[i] is not None and distance <= ahead[i]) else after[i]
-        if nearest or (nearest is None and not any(x is not None for x in labels)):
-            kept.append(block.text)
-    return "\n".join(kept)
-
-
-def _distances(labels: list[bool | None]) -> list[int]:
-    """Steps from each block to the next decided one."""
-    steps, found = 0, []
-    for label in reversed(labels):
-        steps = 0 if label is not None else steps + 1
-        found.append(steps)
-    return found[::-1]
+    if not any(x is not None for x in labels):
+        return "\n".join(b.text for b in blocks)
+    return "\n".join(b.text for b, kept in zip(blocks, _second_pass(labels)) if kept)
+
+
+def _second_pass(labels: list[bool | None]) -> list[bool]:
+    """Give undecided blocks the label of the nearest decided one; between two as near, both must be article text."""
+    before, after = _nearest(labels), _nearest(labels[::-1])[::-1]
+    kept = []
+    for label, (steps_back, back), (steps_on, on) in zip(labels, before, after):
+        if label is not None:
+            kept.append(label)
+        elif steps_back == steps_on:
+            kept.append(back and on)
+        else:
+            kept.append(back if steps_back < steps_on else on)
+    return kept
+
+
+def _nearest(labels: list[bool | None]) -> list[tuple[float, bool]]:
+    """For each block the steps back to the last decided one, and its label."""
+    steps, last, found = float("inf"), False, []
+    for label in labels:
+        steps, last = (0, label) if label is not None else (steps + 1, last)
+        found.append((steps, last))
+    return found
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -2,7 +2,6 @@
 
 from tributary.functions.text import (
     empty_to_null,
-    strict_bigint,
     strict_double,
     strict_int,
 )
@@ -17,7 +16,6 @@ from tributary.functions.keys import random_uuid
 
 __all__ = [
     "empty_to_null",
-    "strict_bigint",
     "strict_double",
     "strict_int",
     "hour_of_day_utc",

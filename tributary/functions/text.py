@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain decimal (with optional fraction) or exponent notation.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,16 +33,14 @@ def strict_int(c: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
-def strict_bigint(c: str | Column) -> Column:
-    """Text to BIGINT: sign and digits within 64 bits, surrounding spaces ignored, else NULL."""
-    t = _trim_spaces(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-
-
 def strict_double(c: str | Column) -> Column:
-    """Text to DOUBLE: plain decimal or exponent notation, surrounding spaces ignored, else NULL."""
+    """Text to DOUBLE: plain decimal or exponent notation, surrounding spaces ignored, else NULL.
+
+    Numbers too large for a double are NULL as well.
+    """
     t = _trim_spaces(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def empty_to_null(c: str | Column) -> Column:

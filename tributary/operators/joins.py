@@ -1,11 +1,9 @@
-"""Join helpers: size-checked broadcast, star joins and match flags.
-
-Two things go wrong with naive joins at scale.  Broadcasting a side whose size
-grows with the data eventually exhausts executor memory, so a side is broadcast
-only after a bounded count proves it small.  And in an outer join every row whose
-key is NULL hashes to the same shuffle partition; when a large share of the keys
-is NULL that one task does most of the work.  NULL keys never match, so those
-rows are spread over several partitions with a salt column instead.
+"""Join helpers: star joins, match flags, and outer joins with many NULL keys.
+
+Spark chooses how to run each join from the sizes in bytes that it knows or measures, and
+splits hot keys at run time.  One case it leaves uneven: in an outer join every row whose key
+is NULL hashes to the same task, though it can never match.  Those rows are spread by a salt
+computed from their own values, so a repeated task sends every row where it went before.
 """
 
 from __future__ import annotations
@@ -14,36 +12,26 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tributary.session import work_root
+from tributary.session import new_dir
 
-# Dimensions up to this many rows are broadcast; larger ones are shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 # Number of shuffle partitions that rows with NULL join keys are spread over.
 DEFAULT_NULL_SALT_BUCKETS = 64
 
 SALT = "__null_salt"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded count proves it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once to the shared work folder, read it back, and so cut its lineage.
 
-    Used for small derived tables (distinct keys, per-block statistics) that are both
-    size-checked and joined, so the work behind them is not done twice.  The checkpoint
-    is a reliable copy on shared storage, so a lost executor does not lose it.
+    Used for derived tables (distinct keys, per-block statistics) that are read several
+    times.  A lost executor does not lose the files, and their size tells Spark whether a
+    join may broadcast the table.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_dir(df.sparkSession, "derived")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def any_null(keys: list[str]) -> Column:
@@ -55,63 +43,36 @@ def all_not_null(keys: list[str]) -> Column:
 
 
 def left_join_spread_nulls(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    buckets: int = DEFAULT_NULL_SALT_BUCKETS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    left: DataFrame, right: DataFrame, keys: list[str], buckets: int = DEFAULT_NULL_SALT_BUCKETS
 ) -> DataFrame:
     """Left outer equi-join on ``keys`` that never sends all NULL-key rows to one task.
 
-    A right side proven to hold at most ``broadcast_rows`` rows is broadcast, so the left
-    side is not shuffled at all.  Otherwise both sides are shuffled on the keys, and left
-    rows whose key is NULL (they can never match) are spread over ``buckets`` partitions
-    by a salt column.  ``right`` should be cheap to read twice (a table or a
-    materialised result), since the size check reads it.  The result has the left
-    columns in their order, then the right non-key columns.
+    Left rows whose key is NULL are spread over ``buckets`` values of a salt column; all
+    other rows have salt 0.  The result has the left columns in their order, then the
+    right non-key columns.
     """
     right_cols = [c for c in right.columns if c not in keys]
-    matchable = right.where(all_not_null(keys))
-    if has_at_most(matchable, broadcast_rows):
-        joined = left.join(F.broadcast(matchable), keys, "left")
-        return joined.select(*left.columns, *right_cols)
-    salted_left = left.withColumn(
-        SALT, F.when(any_null(keys), (F.rand(17) * buckets).cast("int")).otherwise(F.lit(0))
-    )
-    joined = salted_left.join(matchable.withColumn(SALT, F.lit(0)), keys + [SALT], "left")
-    return joined.select(*left.columns, *right_cols)
-
-
-def star_join(
-    fact: DataFrame,
-    dimensions: list[tuple[DataFrame, list[str]]],
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+    hashable = [f.name for f in left.schema.fields if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    spread = F.pmod(F.xxhash64(*hashable), F.lit(buckets)).cast("int")
+    salted = left.withColumn(SALT, F.when(any_null(keys), spread).otherwise(F.lit(0)))
+    matchable = right.where(all_not_null(keys)).withColumn(SALT, F.lit(0))
+    return salted.join(matchable, keys + [SALT], "left").select(*left.columns, *right_cols)
+
+
+def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Inner-join a fact table to each dimension on its key columns, in the order given.
 
-    Dimensions proven small are broadcast, so the fact table is not shuffled for them;
-    larger ones are shuffle-joined and adaptive execution splits hot keys.  Rows whose
-    key is NULL or missing from a dimension drop out; a key listed twice in a
+    Rows whose key is NULL or missing from a dimension drop out; a key listed twice in a
     dimension yields one row per match.
     """
-    out = fact
-    for dim, keys in dimensions:
-        out = out.join(broadcast_if_small(dim, broadcast_rows), keys, "inner")
-    return out
-
-
-def flag_unmatched(
-    df: DataFrame,
-    dimension: DataFrame,
-    keys: list[str],
-    flag: str,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+    return reduce(lambda out, dim: out.join(dim[0], dim[1], "inner"), dimensions, fact)
+
+
+def flag_unmatched(df: DataFrame, dimension: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: True when no ``dimension`` row has the same non-NULL ``keys``.
 
-    Dimension keys are de-duplicated first, so repeated keys neither matter nor fan out;
-    the distinct keys are materialised once, then size-checked and joined.
+    Dimension keys are de-duplicated first, so repeated keys neither matter nor fan out.
     """
-    hits = materialize(dimension.select(*keys).where(all_not_null(keys)).distinct().withColumn("__hit", F.lit(True)))
-    joined = left_join_spread_nulls(df, hits, keys, broadcast_rows=broadcast_rows)
+    hits = dimension.select(*keys).where(all_not_null(keys)).distinct().withColumn("__hit", F.lit(True))
+    joined = left_join_spread_nulls(df, hits, keys)
     return joined.withColumn(flag, F.col("__hit").isNull()).drop("__hit")

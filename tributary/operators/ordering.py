@@ -5,7 +5,7 @@ window with no partition, which Spark evaluates in one task.  Here the table
 order (file, row index within the file) is cut into blocks of ``block_rows``
 rows.  A first aggregation gives each block's row count and maximum; a window
 over those few block rows turns them into offsets and the maximum of all earlier
-blocks; that small table is materialised once and broadcast when its size allows;
+blocks; that small table is materialised once and joined to the rows;
 a window partitioned by block then finishes the prefix within each block.  No
 task handles more than one block's rows, and the table is scanned twice: once for
 the block statistics and once for the rows.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import broadcast_if_small, materialize
+from tributary.operators.joins import materialize
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 
@@ -60,7 +60,7 @@ def prefix_max_and_position(
         )
     )
     rows = blocked.drop(FILE)
-    with_prefix = rows.join(broadcast_if_small(prefix), [FILE_ID, BLOCK], "inner")
+    with_prefix = rows.join(prefix, [FILE_ID, BLOCK], "inner")
     in_block = Window.partitionBy(FILE_ID, BLOCK).orderBy(ROW)
     earlier_in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)
     return (

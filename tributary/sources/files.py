@@ -69,39 +69,14 @@ def read_csv_as_text(
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """CSV with a header, column types inferred by Spark in an extra pass over the data."""
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("multiLine", multi_line)
-        .option("header", True)
-        .option("inferSchema", True)
-        .csv(path)
-    )
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV files with a header line, RFC 4180 quoting and values kept as they are."""
     df.write.options(**CSV_WRITE_OPTIONS).option("header", True).mode(mode).csv(path)
 
 
-def read_json_lines(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
-) -> DataFrame:
-    """JSON-lines files; without a schema Spark infers one from all records."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> T.StructType:
-    """Schema Spark infers from a batch read of JSON-lines files, to be fixed for a stream.
-
-    Inference reads every record; on large backlogs a ``sampling_ratio`` below 1 reads a
-    sample instead, at the risk of missing a field or type that only rare records carry.
-    """
-    return spark.read.option("samplingRatio", sampling_ratio).json(path).schema
+def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema that Spark infers from all records of JSON-lines files, to be fixed for a stream."""
+    return spark.read.json(path).schema
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

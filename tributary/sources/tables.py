@@ -70,22 +70,29 @@ def save_table(df: DataFrame, name: str, location: str, partition_by: list[str]
     """Write ``df`` to a new folder and make ``name`` refer to it, replacing any older table.
 
     ``location`` must be a folder no existing table uses, so the write never deletes
-    files that the plan of ``df`` might read.
+    files that the plan of ``df`` might read.  The new folder is complete before the name
+    moves, so readers never see half a table.  Columns and partitioning may differ from
+    the older table's.
     """
     spark = df.sparkSession
-    w = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if spark.catalog.tableExists(name):
-        # The new folder is complete before the name moves, so readers never see a half table.
-        w.save(location)
+    partition_by = partition_by or []
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    order = [c for c in df.columns if c not in partition_by] + partition_by
+    schema = T.StructType([T.StructField(c, fields[c]) for c in order])
+    if spark.catalog.tableExists(name) and _layout(spark, name) == (schema, partition_by):
         spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
         if partition_by:
             spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
         spark.catalog.refreshTable(name)
-    else:
-        w.option("path", location).saveAsTable(name)
-    return spark.table(name)
+        return spark.table(name)
+    return register_path(spark, name, location, schema, partition_by)
+
+
+def _layout(spark: SparkSession, name: str) -> tuple[T.StructType, list[str]]:
+    """Columns of a table, and those it is partitioned by."""
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in spark.table(name).schema.fields])
+    return schema, [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
 def create_table_as(df: DataFrame, name: str, location: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ from tributary.llm.grams import shingle_set, text_bytes
 from tributary.llm.storage import shuffle_width, stored
 
 #: Shingles that a task packs at once, which bounds its memory.
-FLUSH = 1 << 21
+FLUSH = 1 << 20
 #: So many sets of one packing make a shingle common; its owners then don't travel to its fragment.
 COMMON = 32
 #: Bits of a shingle's place in the order that hold how common it is.
@@ -86,7 +86,7 @@ def shared_shingles(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
     the global order (rarest first), sorted.  Sets with too few of them are left out.
     """
     width = shuffle_width(texts)
-    dealt = texts.mapInArrow(partial(_into_fragments, words=words, fragments=width), _PACKED)
+    dealt = texts.mapInArrow(partial(_into_fragments, words=words, fragments=2 * width), _PACKED)
     counted = dealt.groupBy("key").applyInArrow(lambda key, rows: _count_fragment(key, rows, width), _PACKED)
     return counted.groupBy("key").applyInArrow(lambda rows: _gather_sets(rows, percent), "set_id long, n int, grams array<long>")
 

@@ -23,6 +23,9 @@ MAX_REPEATED = 50
 #: Largest share, in percent, of words on removed lines.
 MAX_REMOVED = 30
 
+#: Texts held as Python objects at a time.
+TEXTS_AT_ONCE = 500
+
 #: Characters that mark up rather than write.
 SYMBOLS = b"#*$%&|<>"
 _SYMBOL = np.zeros(256, bool)
@@ -94,10 +97,13 @@ def clean_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     @F.arrow_udf(fields)
     def judged(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            rows = [_judge(raw, valid) for raw, valid in zip(text_bytes(batch), batch.is_valid().to_pylist())]
-            yield pa.array(rows, _judged_type())
+            parts = [batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays(
+                [pa.array([_judge(raw, valid) for raw, valid in zip(text_bytes(p), p.is_valid().to_pylist())], _judged_type()) for p in parts]
+            )
 
-    return docs.withColumn("cleaning", judged(F.col(text_column)))
+    # Spark would judge every text again for each filter on the verdict if it took this for a plain function.
+    return docs.withColumn("cleaning", judged.asNondeterministic()(F.col(text_column)))
 
 
 def _judged_type() -> pa.DataType:

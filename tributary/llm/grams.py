@@ -37,6 +37,8 @@ _UP, _DOWN = _powers(_BASE, STRETCH), _powers(pow(_BASE, -1, 2**64), STRETCH)
 
 def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of an Arrow string column, without copying; null gives none."""
+    if not len(column):
+        return
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]

@@ -20,6 +20,8 @@ from tributary.llm.storage import stored
 SPACE_MARK = "▁"
 #: Characters of a word whose substrings are made in one row; longer words take several rows.
 WINDOW = 64
+#: Words whose edges are held as Python objects at a time.
+WORDS_AT_ONCE = 1000
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
@@ -101,17 +103,23 @@ def _word_tokens(words: DataFrame, pieces: DataFrame) -> DataFrame:
     @F.arrow_udf("array<int>")
     def merged(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lists in columns:
-            flat = lists.flatten()
-            start, end, score, number = (flat.field(k).to_pylist() for k in range(4))
-            ids, at = [], 0
-            for word, n in zip(texts.to_pylist(), lists.value_lengths().to_pylist()):
-                own = slice(at, at := at + n)
-                ids.append(merge_edges(word, dict(zip(zip(start[own], end[own]), zip(score[own], number[own]))), bytes_from))
-            yield pa.array(ids, pa.list_(pa.int32()))
+            parts = [slice(i, i + WORDS_AT_ONCE) for i in range(0, max(1, len(texts)), WORDS_AT_ONCE)]
+            yield pa.concat_arrays([_merged(texts[p], lists[p], bytes_from) for p in parts])
 
     return by_word.select("word", merged("word", "edges").alias("ids"))
 
 
+def _merged(texts: pa.Array, lists: pa.Array, bytes_from: int) -> pa.Array:
+    """Token ids of each word, from its list of edges."""
+    flat = lists.flatten()
+    start, end, score, number = (flat.field(k).to_pylist() for k in range(4))
+    ids, at = [], 0
+    for word, n in zip(texts.to_pylist(), lists.value_lengths().to_pylist()):
+        own = slice(at, at := at + n)
+        ids.append(merge_edges(word, dict(zip(zip(start[own], end[own]), zip(score[own], number[own]))), bytes_from))
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
 def decoded(docs: DataFrame, pieces: DataFrame, tokens_column: str = "tokens") -> DataFrame:
     """``docs`` with the column ``decoded``, the text that the tokens spell.
 

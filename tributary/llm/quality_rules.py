@@ -97,7 +97,7 @@ def clean_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
     @F.arrow_udf(fields)
     def judged(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE)]
+            parts = [batch.slice(i, TEXTS_AT_ONCE) for i in range(0, max(1, len(batch)), TEXTS_AT_ONCE)]
             yield pa.concat_arrays(
                 [pa.array([_judge(raw, valid) for raw, valid in zip(text_bytes(p), p.is_valid().to_pylist())], _judged_type()) for p in parts]
             )

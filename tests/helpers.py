@@ -25,7 +25,7 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+        return "NaN" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return v
     if isinstance(v, datetime.datetime):
@@ -55,10 +55,17 @@ def duck_result(con, sql: str) -> tuple[list[str], list[tuple]]:
     return [d[0] for d in cur.description], rows_of(cur.fetchall())
 
 
+#: Spark's names of DuckDB types; other types have the same name.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "blob": "binary", "timestamp with time zone": "timestamp"}
+
+
 def assert_same(df, con, sql: str) -> None:
-    """The Spark result equals the DuckDB result as a multiset, with the same column names."""
+    """The Spark result equals the DuckDB result as a multiset, with the same column names and types."""
     cols, want = duck_result(con, sql)
     assert df.columns == cols
+    stated = [str(row[1]).lower() for row in con.execute(f"DESCRIBE {sql}").fetchall()]
+    simple = [(c, SPARK_TYPES.get(t, t)) for c, t in zip(cols, stated) if "(" not in t]
+    assert [(c, t) for c, t in df.dtypes if c in dict(simple)] == simple
     got = spark_rows(df)
     assert len(got) == len(want)
     assert got == want

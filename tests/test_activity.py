@@ -131,3 +131,16 @@ def test_sessions_match_brute_force(spark):
     df = spark.createDataFrame(rows, "Index bigint, Arrival_Time bigint, gt string")
     got = spark_rows(activity.reading_sessions(df, gap_ms=gap))
     assert got == rows_of(_brute_sessions(rows, gap))
+
+
+def test_counts_resume_and_report_growth(spark, scratch):
+    # Made-up readings in two deliveries; a label first seen later, and readings without a label.
+    schema = "Arrival_Time bigint, Index bigint, gt string"
+    deliver = lambda labels: spark.createDataFrame([(H, 1, x) for x in labels], schema).write.mode("append").json(scratch + "/in")
+    layout = activity.new_layout(spark)
+    run = lambda: spark_rows(activity.activity_count_growth(spark, scratch + "/in", layout, spark.createDataFrame([], schema).schema))
+    deliver(["sit", "sit", None])
+    assert run() == rows_of([("sit", 0, 2, 2), (None, 0, 1, 1)])
+    deliver(["sit", "walk", None])
+    assert run() == rows_of([("sit", 2, 1, 3), ("walk", 0, 1, 1), (None, 1, 1, 2)])
+    assert run() == rows_of([("sit", 3, 0, 3), ("walk", 1, 0, 1), (None, 2, 0, 2)])

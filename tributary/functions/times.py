@@ -43,6 +43,13 @@ def parse_text_datetime(c: str | Column) -> Column:
     )
 
 
+def text_datetime_utc(c: str | Column) -> Column:
+    """``M/d/yyyy H:mm`` text, written in UTC, to an instant; bad or impossible dates give NULL."""
+    t = _col(c)
+    zoned = F.concat(t, F.lit(" Z"))
+    return F.when(t.rlike(TEXT_DATETIME_PATTERN), F.try_to_timestamp(zoned, F.lit(f"{TEXT_DATETIME_FORMAT} X")))
+
+
 def month_of_text_datetime(c: str | Column) -> Column:
     """``yyyy-MM`` of an ``M/d/yyyy H:mm`` date text, NULL when the text is not a real date and time.
 

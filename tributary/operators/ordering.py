@@ -9,16 +9,22 @@ blocks; that small table is materialised once and joined to the rows;
 a window partitioned by block then finishes the prefix within each block.  No
 task handles more than one block's rows, and the table is scanned twice: once for
 the block statistics and once for the rows.
+
+The same idea gives the previous row and running counts within groups of any size, where the
+rows of a group are ordered by a unique number: the numbers are cut into ranges, and what a range
+needs from earlier ones is carried over in one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.joins import materialize
 
 DEFAULT_BLOCK_ROWS = 1 << 20
+# Range of order numbers that one task handles for one group.
+ORDER_SPAN = 1 << 22
 
 FILE = "__file"
 FILE_ID = "__file_id"
@@ -71,3 +77,38 @@ def prefix_max_and_position(
         )
         .drop("__offset", "__block_prev_max", BLOCK, FILE_ID)
     )
+
+
+def with_previous(df: DataFrame, group: list[str], order: str, fields: list[str], name: str, span: int = ORDER_SPAN) -> DataFrame:
+    """Add ``name``: a struct of ``order`` and ``fields`` from the row before, within each ``group``.
+
+    ``order`` is a unique whole number.  The first row of a group gets NULL.  No task sorts
+    more than ``span`` rows of one group, however large the group is.  Keys must not be NULL.
+    """
+    row = F.struct(order, *fields)
+    cut = df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(span)))
+    last = cut.groupBy(*group, BLOCK).agg(F.max(row).alias("__last"))
+    carried = last.select(*group, BLOCK, F.lag("__last").over(Window.partitionBy(*group).orderBy(BLOCK)).alias("__carried"))
+    in_block = Window.partitionBy(*group, BLOCK).orderBy(order)
+    return (
+        cut.join(carried, [*group, BLOCK])
+        .withColumn(name, F.coalesce(F.lag(row).over(in_block), F.col("__carried")))
+        .select(*df.columns, name)
+    )
+
+
+def with_running_count(df: DataFrame, group: list[str], order: str, counted: Column, name: str, span: int = ORDER_SPAN) -> DataFrame:
+    """Add ``name``: how many rows of the ``group`` up to and including this one fulfil ``counted``.
+
+    The same rules hold as for :func:`with_previous`.
+    """
+    cut = df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(span))).withColumn("__counted", F.when(counted, 1).otherwise(0))
+    totals = cut.groupBy(*group, BLOCK).agg(F.sum("__counted").alias("__total"))
+    earlier = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, BLOCK, F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    so_far = Window.partitionBy(*group, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        cut.join(offsets, [*group, BLOCK])
+        .withColumn(name, F.col("__offset") + F.sum("__counted").over(so_far))
+        .select(*df.columns, name)
+    )

@@ -257,6 +257,27 @@ def activity_counts(spark: SparkSession, json_dir: str, files_per_trigger: int =
         return snapshot(runner, counts, layout, "label_counts", FEW_KEYS_STATE_PARTITIONS)
 
 
+def activity_count_growth(spark: SparkSession, json_dir: str, layout: ActivityLayout, schema: T.StructType) -> DataFrame:
+    """Go on counting readings per label from ``layout``, and report what the new files added.
+
+    The counts are kept as the snapshot table ``label_growth`` and, with the record of the files
+    already counted, below ``layout``; a new layout starts from nothing.  ``schema`` is that of
+    the files, so that no counted file is read again to infer it.
+    """
+    table = layout.table("label_growth")
+    location = tables.table_location(spark, table)
+    resumed = location is not None and layout.folder("label_growth").removeprefix("file:") in location
+    empty = spark.createDataFrame([], "gt STRING, count BIGINT")
+    saved = materialize((spark.table(table) if resumed else empty).select(F.col("gt").alias("label"), F.col("count").alias("saved")))
+    with StreamRunner(spark) as runner:
+        stream = reading_stream(spark, json_dir, schema, files_per_trigger=1000)
+        counts = snapshot(runner, label_counts(stream), layout, "label_growth", FEW_KEYS_STATE_PARTITIONS)
+    before = F.coalesce("saved", F.lit(0).cast("bigint"))
+    return counts.join(saved, F.col("gt").eqNullSafe(F.col("label")), "left").select(
+        "gt", before.alias("count_before"), (F.col("count") - before).alias("added"), "count"
+    )
+
+
 def activity_hourly(spark: SparkSession, json_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Complete hourly counts per label: every window, no reading dropped."""
     layout = new_layout(spark)

@@ -97,10 +97,10 @@ GROUP BY 1, 2, 3
 
 ROBOT_SHARE_SQL = f"""
 SELECT wikipedia, count(*) AS edits,
-       count_if(isRobot IS TRUE) AS robot,
-       count_if(isAnonymous IS TRUE) AS anonymous,
-       count(*) - count_if(isRobot IS TRUE) - count_if(isAnonymous IS TRUE)
-         + count_if(isRobot IS TRUE AND isAnonymous IS TRUE) AS other
+       count(*) FILTER (isRobot IS TRUE) AS robot,
+       count(*) FILTER (isAnonymous IS TRUE) AS anonymous,
+       count(*) - count(*) FILTER (isRobot IS TRUE) - count(*) FILTER (isAnonymous IS TRUE)
+         + count(*) FILTER (isRobot IS TRUE AND isAnonymous IS TRUE) AS other
 FROM ({BRONZE_SQL}) b
 GROUP BY wikipedia
 """
@@ -127,7 +127,7 @@ WITH timed AS (
          epoch_us(b.kafka_timestamp) // 1000000 - epoch_us(CAST({EDIT_TIME} AS TIMESTAMP)) // 1000000 AS delay
   FROM ({BRONZE_SQL}) b
 )
-SELECT wikipedia, count(*) AS edits, count_if(delay > 3600) AS late_edits, max(delay) AS max_delay_seconds
+SELECT wikipedia, count(*) AS edits, count(*) FILTER (delay > 3600) AS late_edits, max(delay) AS max_delay_seconds
 FROM timed WHERE delay IS NOT NULL GROUP BY wikipedia
 """
 

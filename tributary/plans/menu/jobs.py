@@ -93,6 +93,22 @@ def discount_rows(totals: DataFrame) -> DataFrame:
     return with_discount(totals).select("price", "total_payment", "dis_amount")
 
 
+def misfit_payments(wide: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Orders whose payment is further than ``tolerance`` from price × discount ratio.
+
+    An order has several expected payments when its member or menu item is listed twice; it fits
+    if one of them does.  Rows without price, ratio or payment can't be checked.  Decimals keep
+    payments exactly at the tolerance from depending on binary fractions.
+    """
+    expected = F.col("price") * F.round("dis_ratio", 2).cast("decimal(10,2)")
+    checked = wide.where("price is not null and dis_ratio is not null and final_payment is not null").withColumn("expected", expected)
+    off = F.abs(F.col("final_payment") - F.col("expected")) > F.lit(tolerance).cast("decimal(10,2)")
+    orders = checked.withColumn("off", off).groupBy("order_id", "user_id", "final_payment").agg(
+        F.min("expected").cast("double").alias("expected_low"), F.max("expected").cast("double").alias("expected_high"), F.min("off").alias("off")
+    )
+    return orders.where("off").drop("off")
+
+
 def menu_item_popularity(wide_with_keys: DataFrame) -> DataFrame:
     """Orders and paid revenue per menu item, most ordered first, then by menu key."""
     return (
@@ -165,6 +181,11 @@ def star_wide_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_
     return save_mart(spark, wide_order_rows(spark, data_dir), database, "menu_wide")
 
 
+def order_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payment does not fit the menu price and the member's discount ratio."""
+    return misfit_payments(wide_order_rows(spark, data_dir))
+
+
 def grade_order_counts(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Wide rows per member grade, saved as the mart ``grade_order_counts``."""
     return save_mart(spark, grade_counts(wide_order_rows(spark, data_dir)), database, "grade_order_counts")

@@ -73,7 +73,18 @@ SELECT * FROM (VALUES (1, 'user_id', 'bigint'), (2, 'grade', 'string'), (3, 'dis
   AS t(position, col_name, data_type)
 """
 
+MISFIT_PAYMENTS_SQL = f"""
+WITH checked AS (
+  SELECT *, price * CAST(round(dis_ratio, 2) AS DECIMAL(10,2)) AS expected FROM ({WIDE_ORDERS_SQL}) w
+  WHERE price IS NOT NULL AND dis_ratio IS NOT NULL AND final_payment IS NOT NULL
+)
+SELECT order_id, user_id, final_payment, CAST(min(expected) AS DOUBLE) AS expected_low, CAST(max(expected) AS DOUBLE) AS expected_high
+FROM checked GROUP BY order_id, user_id, final_payment
+HAVING min(abs(final_payment - expected)) > 0.5
+"""
+
 REFERENCE_SQL = {
+    "order_payment_audit": MISFIT_PAYMENTS_SQL,
     "star_wide_table": WIDE_ORDERS_SQL,
     "grade_order_counts": GRADE_COUNTS_SQL,
     "order_line_counts": ORDER_COUNTS_SQL,

@@ -80,7 +80,44 @@ FROM dated
 GROUP BY CustomerID, month
 """
 
+CUSTOMER_SCORES_SQL = f"""
+WITH dated AS (
+  SELECT *, CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+                 THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS purchased
+  FROM ({TYPED_INVOICE_LINES_SQL}) t
+), customers AS (
+  SELECT CustomerID, max(purchased) AS last_purchase, count(DISTINCT InvoiceNo) AS invoices,
+         round(coalesce(sum(Quantity * UnitPrice), 0), 2) AS revenue
+  FROM dated WHERE CustomerID IS NOT NULL AND InvoiceNo IS NOT NULL AND purchased IS NOT NULL
+  GROUP BY CustomerID
+)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM customers
+"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT InvoiceNo, StockCode FROM ({TYPED_INVOICE_LINES_SQL}) t WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL
+), codes AS (
+  SELECT StockCode, count(*) AS n FROM lines GROUP BY StockCode
+), total AS (
+  SELECT count(DISTINCT InvoiceNo) AS n FROM lines
+), pairs AS (
+  SELECT a.StockCode AS code_a, b.StockCode AS code_b, count(*) AS baskets
+  FROM lines a JOIN lines b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode
+  GROUP BY 1, 2
+)
+SELECT code_a, code_b, baskets, baskets / a.n AS confidence_ab, baskets / b.n AS confidence_ba, baskets * total.n / (a.n * b.n) AS lift
+FROM pairs JOIN codes a ON a.StockCode = code_a JOIN codes b ON b.StockCode = code_b, total
+WHERE baskets * 1000 >= total.n
+"""
+
 REFERENCE_SQL = {
+    "customer_rfm_scores": CUSTOMER_SCORES_SQL,
+    "products_bought_together": BOUGHT_TOGETHER_SQL,
     "count_rows": COUNT_INVOICE_LINES_SQL,
     "country_revenue": REVENUE_BY_COUNTRY_SQL,
     "invoice_totals": INVOICE_AMOUNTS_SQL,

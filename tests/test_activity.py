@@ -144,3 +144,17 @@ def test_counts_resume_and_report_growth(spark, scratch):
     deliver(["sit", "walk", None])
     assert run() == rows_of([("sit", 2, 1, 3), ("walk", 0, 1, 1), (None, 1, 1, 2)])
     assert run() == rows_of([("sit", 3, 0, 3), ("walk", 1, 0, 1), (None, 2, 0, 2)])
+
+
+def test_counts_of_an_earlier_run_go_on(spark, scratch):
+    # Made-up readings in two deliveries, an hour apart.
+    deliver = lambda hour: spark.createDataFrame([(hour * H, 1, "sit")], "Arrival_Time bigint, Index bigint, gt string").write.mode("append").json(scratch)
+    layouts = [activity.new_layout(spark) for _ in range(2)]
+    deliver(1)
+    assert spark_rows(activity.activity_counts(spark, scratch, layout=layouts[0])) == [("sit", 1)]
+    assert activity.activity_hourly(spark, scratch, layout=layouts[1]).count() == 1
+    deliver(2)
+    assert spark_rows(activity.activity_counts(spark, scratch, layout=layouts[0])) == [("sit", 2)]
+    assert activity.activity_hourly(spark, scratch, layout=layouts[1]).count() == 2
+    batches = os.listdir(layouts[0].checkpoint("label_counts").removeprefix("file:") + "/commits")
+    assert {"0", "1"} <= set(batches)

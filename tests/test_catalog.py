@@ -101,3 +101,11 @@ def test_inferred_types(spark):
         (1, "a", "int"), (2, "b", "bigint"), (3, "c", "double"), (4, "d", "boolean"),
         (5, "e", "timestamp"), (6, "f", "string"), (7, "g", "string"),
     ]
+
+
+def test_first_rows_come_from_the_first_file(spark, scratch):
+    # Made-up files: the second is larger, so a scan starts with it.
+    for name, values in (("a", ["1", "2"]), ("b", [str(i) for i in range(100, 900)])):
+        spark.createDataFrame([(v,) for v in values], "v string").coalesce(1).write.csv(f"{scratch}/{name}")
+    text = spark.read.csv([f"{scratch}/b", f"{scratch}/a"])
+    assert [tuple(r) for r in catalog.first_rows(text, 3).orderBy("row_number").collect()] == [(1, "1"), (2, "2"), (3, "100")]

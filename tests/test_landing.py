@@ -43,6 +43,14 @@ def test_resumable_ingest_and_full_refresh(spark, scratch):
     counts = landing.name_counts(spark, target, "landing_test.names")
     assert spark_rows(counts.select("Name", "records")) == rows_of([("", 1), ("view", 3), ("café", 3)])
 
+    for expected in ([("new", 2)], [("new", 2), ("newer", 1)]):  # made-up names, counted from a saved state
+        _delivery(spark, _rows(90, expected[-1][1], expected[-1][0]), landing_dir)
+        landing.ingest(spark, landing_dir, target)
+        resumed = landing.name_counts(spark, target, "landing_test.resumed", root=scratch + "/counts")
+        assert spark_rows(resumed.where("Name like 'new%'").select("Name", "records")) == rows_of(expected)
+    assert len(os.listdir((scratch + "/counts/checkpoint/commits").removeprefix("file:"))) >= 2
+    table = spark.table(target.table)
+
     refreshed, new_target = landing.full_refresh(spark, landing_dir, target.table)
     assert new_target.checkpoint != target.checkpoint
     assert spark_rows(refreshed) == spark_rows(table)

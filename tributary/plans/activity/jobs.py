@@ -167,10 +167,12 @@ def reading_sessions(readings: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
 # --------------------------------------------------------------------------- streams
 
 
-def reading_stream(spark: SparkSession, json_dir: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Readings from JSON-lines files as a stream, ``files_per_trigger`` files per micro-batch."""
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).json(json_dir)
-    return with_event_time(raw)
+def reading_stream(spark: SparkSession, json_dir: str, schema: T.StructType, files_per_trigger: int | None = 1) -> DataFrame:
+    """Readings from JSON-lines files as a stream, ``files_per_trigger`` files per micro-batch (None: all there are)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return with_event_time(reader.json(json_dir))
 
 
 @dataclass
@@ -248,9 +250,12 @@ def activity_store(spark: SparkSession, json_dir: str, files_per_trigger: int =
         return store_readings(runner, json_dir, new_layout(spark), files_per_trigger=files_per_trigger)
 
 
-def activity_counts(spark: SparkSession, json_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Store the readings, then keep a running count per label as a snapshot table."""
-    layout = new_layout(spark)
+def activity_counts(spark: SparkSession, json_dir: str, files_per_trigger: int = 1, layout: ActivityLayout | None = None) -> DataFrame:
+    """Store the readings, then keep a running count per label as a snapshot table.
+
+    With the ``layout`` of an earlier run, only files that arrived since are stored and counted.
+    """
+    layout = layout or new_layout(spark)
     with StreamRunner(spark) as runner:
         store_readings(runner, json_dir, layout, files_per_trigger=files_per_trigger)
         counts = label_counts(stored_stream(spark, layout))
@@ -270,7 +275,7 @@ def activity_count_growth(spark: SparkSession, json_dir: str, layout: ActivityLa
     empty = spark.createDataFrame([], "gt STRING, count BIGINT")
     saved = materialize((spark.table(table) if resumed else empty).select(F.col("gt").alias("label"), F.col("count").alias("saved")))
     with StreamRunner(spark) as runner:
-        stream = reading_stream(spark, json_dir, schema, files_per_trigger=1000)
+        stream = reading_stream(spark, json_dir, schema, files_per_trigger=None)
         counts = snapshot(runner, label_counts(stream), layout, "label_growth", FEW_KEYS_STATE_PARTITIONS)
     before = F.coalesce("saved", F.lit(0).cast("bigint"))
     return counts.join(saved, F.col("gt").eqNullSafe(F.col("label")), "left").select(
@@ -278,9 +283,15 @@ def activity_count_growth(spark: SparkSession, json_dir: str, layout: ActivityLa
     )
 
 
-def activity_hourly(spark: SparkSession, json_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Complete hourly counts per label: every window, no reading dropped."""
-    layout = new_layout(spark)
+def activity_hourly(
+    spark: SparkSession, json_dir: str, files_per_trigger: int | None = None, layout: ActivityLayout | None = None
+) -> DataFrame:
+    """Complete hourly counts per label: every window, no reading dropped.
+
+    Each trigger writes the whole snapshot, so by default one trigger takes all waiting files.
+    With the ``layout`` of an earlier run, only files that arrived since are counted.
+    """
+    layout = layout or new_layout(spark)
     schema = files.infer_json_schema(spark, json_dir)
     with StreamRunner(spark) as runner:
         agg = hourly_label_counts(reading_stream(spark, json_dir, schema, files_per_trigger))

@@ -165,11 +165,11 @@ def priced_at_least(typed: DataFrame, threshold: float = 2000.0, as_sql: bool =
 def first_rows(text: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows in file order, numbered from 1 in ``row_number``.
 
-    File order is the scan order, captured with a monotonically increasing id; only the
-    ``n`` smallest ids are kept in each task before they are merged.
+    Several files follow each other by name.  Within a file the scan order counts, captured with
+    a monotonically increasing id.  Each task keeps only its first ``n`` rows before they are merged.
     """
-    ordered = text.withColumn("__order", F.monotonically_increasing_id())
-    ranked = top_n(ordered, n, [F.col("__order")], rank_col="row_number")
+    ordered = text.withColumns({"__file": F.input_file_name(), "__order": F.monotonically_increasing_id()})
+    ranked = top_n(ordered, n, [F.col("__file"), F.col("__order")], rank_col="row_number")
     return ranked.select("row_number", *text.columns)
 
 

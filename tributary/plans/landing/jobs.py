@@ -110,15 +110,20 @@ def name_counts(
     target: IngestTarget,
     snapshot_table: str,
     state_partitions: int | None = FEW_KEYS_STATE_PARTITIONS,
+    root: str | None = None,
 ) -> DataFrame:
     """Follow the ingested table as a stream; keep records and latest time per Name as a snapshot.
 
+    ``root`` is the folder of the snapshots and the progress record.  Given that of an earlier
+    run, only records ingested since are counted; without one, everything is counted anew.
     Event names are few, so the state uses few partitions unless ``state_partitions`` says otherwise.
     """
     stream = spark.readStream.schema(spark.table(target.table).schema).parquet(target.location)
     agg = stream.groupBy("Name").agg(F.count(F.lit(1)).alias("records"), F.max("Time").alias("latest"))
-    root = new_dir(spark, snapshot_table.replace(".", "-"))
-    spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(snapshot_table)}")
+    root = root or new_dir(spark, snapshot_table.replace(".", "-"))
+    location = tables.table_location(spark, snapshot_table)
+    if location is not None and root.removeprefix("file:") not in location:
+        spark.sql(f"DROP TABLE {tables.quote_name(snapshot_table)}")
     with StreamRunner(spark) as runner:
         return runner.drain_to_snapshot(
             agg, snapshot_table, f"{root}/snapshots", f"{root}/checkpoint", name="names", state_partitions=state_partitions

@@ -17,8 +17,7 @@ micro-batch, so an aggregation over few keys (labels, country codes) should use
 few partitions whatever the input volume: partial aggregation before the shuffle
 already reduces every batch to at most one row per key and task.  Pass
 ``state_partitions`` for such queries.  Otherwise the query gets the session's shuffle
-partitions, capped at the cluster's default parallelism: more state partitions than
-cores only adds waves of tasks to every micro-batch.
+partitions, which should follow the volume of the state.
 """
 
 from __future__ import annotations
@@ -60,15 +59,11 @@ class StreamRunner:
         for q in self.active():
             q.stop()
 
-    def default_state_partitions(self) -> int:
-        """Session shuffle partitions, capped at the cluster's default parallelism."""
-        configured = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
-        return max(1, min(configured, self.spark.sparkContext.defaultParallelism))
-
     @contextmanager
     def _state_partitions(self, partitions: int | None) -> Iterator[None]:
         if partitions is None:
-            partitions = self.default_state_partitions()
+            yield
+            return
         previous = self.spark.conf.get(SHUFFLE_PARTITIONS)
         self.spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
         try:

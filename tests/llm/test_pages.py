@@ -23,7 +23,7 @@ def test_marked_articles_lose_only_their_surroundings():
 
 
 def test_short_blocks_follow_their_neighbours():
-    assert main_text(PLAIN).split("\n")[-3:] == [PROSE, "Short one.", PROSE]
+    assert main_text(PLAIN).split("\n") == ["Ferries", PROSE, "Short one.", PROSE]
     assert "Menu" not in main_text(PLAIN) and "more of this" not in main_text(PLAIN)
 
 

@@ -2,7 +2,7 @@
 
 The first pass labels each block by its place in the page, link density, length and share of stop
 words.  Short blocks that give no clue inherit the label of the nearest decided neighbours in the
-second pass.
+second pass; headings go with the text that they introduce.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ HIDDEN = frozenset("script style template noscript svg math iframe object select
 FURNITURE = frozenset("nav footer aside form menu dialog button fieldset".split())
 #: Elements that hold the article.
 ARTICLE = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that don't end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
@@ -64,6 +65,7 @@ class Block:
     linked: float
     furniture: bool
     article: bool
+    heading: bool = False
 
 
 @dataclass
@@ -84,7 +86,7 @@ class _Page:
         if text:
             linked = sum(len("".join(t.split())) for t, link in self.parts if link)
             top = self.open[-1] if self.open else _Open("", False, False)
-            self.blocks.append(Block(text, linked / len(text.replace(" ", "")), top.furniture, top.article))
+            self.blocks.append(Block(text, linked / len(text.replace(" ", "")), top.furniture, top.article, top.name in HEADINGS))
         self.parts = []
 
     def start(self, name: str, attributes: str) -> None:
@@ -157,16 +159,21 @@ def main_text(html: str | None) -> str:
     labels = [_first_pass(b) for b in blocks]
     if not any(x is not None for x in labels):
         return "\n".join(b.text for b in blocks)
-    return "\n".join(b.text for b, kept in zip(blocks, _second_pass(labels)) if kept)
+    return "\n".join(b.text for b, kept in zip(blocks, _second_pass(labels, [b.heading for b in blocks])) if kept)
 
 
-def _second_pass(labels: list[bool | None]) -> list[bool]:
-    """Give undecided blocks the label of the nearest decided one; between two as near, both must be article text."""
+def _second_pass(labels: list[bool | None], headings: list[bool]) -> list[bool]:
+    """Give undecided blocks the label of the nearest decided one; between two as near, both must be article text.
+
+    Headings take the label of the next decided block, if one follows.
+    """
     before, after = _nearest(labels), _nearest(labels[::-1])[::-1]
     kept = []
-    for label, (steps_back, back), (steps_on, on) in zip(labels, before, after):
+    for label, heading, (steps_back, back), (steps_on, on) in zip(labels, headings, before, after):
         if label is not None:
             kept.append(label)
+        elif heading and steps_on < float("inf"):
+            kept.append(on)
         elif steps_back == steps_on:
             kept.append(back and on)
         else:

@@ -27,6 +27,11 @@ def test_short_blocks_follow_their_neighbours():
     assert "Menu" not in main_text(PLAIN) and "more of this" not in main_text(PLAIN)
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><meta charset=utf-8><body>", "<head class=header><style>p{}</style>", "<head><link rel=x></head><select><option>", "<svg><path>"])
+def test_omitted_end_tags_hide_no_text(start):
+    assert main_text(f"<html>{start}<p>{PROSE}</p>").endswith(PROSE)
+
+
 @pytest.mark.parametrize("html", [None, "", "<p", "<script>never closed", "<!-- never closed", "<nav><a>x</a></nav>"])
 def test_damaged_and_empty_pages_give_no_text(html):
     assert main_text(html) == ""
@@ -35,6 +40,7 @@ def test_damaged_and_empty_pages_give_no_text(html):
 def test_long_damaged_markup_is_read_in_reasonable_time():
     assert main_text("<article>" + '<a "' * 50_000 + "<p>x") is not None
     assert main_text("<article>" + "<div>x" * 5_000).count("x") == 5_000
+    assert main_text("<article>" + "<svg>x" * 50_000).count("x") == 50_000
 
 
 def test_pages_keep_rows_and_columns(spark):

@@ -28,7 +28,9 @@ STOP_WORDS = frozenset(
 )
 
 #: Elements whose contents are never shown as text.
-HIDDEN = frozenset("script style template noscript svg math iframe object select textarea head title canvas audio video datalist".split())
+HIDDEN = frozenset("script style template noscript svg math iframe object select textarea title canvas audio video datalist".split())
+#: Those whose contents run to the end of the page if the end tag is missing; of the others only the tag is skipped then.
+RAW_TEXT = frozenset("script style title textarea iframe".split())
 #: Elements around text that is not part of an article.
 FURNITURE = frozenset("nav footer aside form menu dialog button fieldset".split())
 #: Elements that hold the article.
@@ -92,6 +94,8 @@ class _Page:
     def start(self, name: str, attributes: str) -> None:
         if name in CLOSED_BY_NEXT and self.open and self.open[-1].name == name:
             self.open.pop()
+        if self.open and self.open[-1].name == "head":  # all that may stand in a head is hidden or void and never comes here
+            self.open.pop()
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
         above = self.open[-1] if self.open else _Open("", False, False)
         named = name not in ("html", "body") and name not in ARTICLE and any(_NAMED.search(found.get(k, "")) for k in ("class", "id", "role"))
@@ -109,7 +113,7 @@ class _Page:
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, white space collapsed and character references decoded."""
-    page, at = _Page(), 0
+    page, at, unended = _Page(), 0, set()
     while tag := _MARKUP.search(html, at):
         if tag.start() > at:
             page.parts.append((unescape(html[at : tag.start()]), any(x.name == "a" for x in page.open[-4:])))
@@ -119,8 +123,13 @@ def page_blocks(html: str) -> list[Block]:
         closing, name = tag[1], tag[2].lower()
         if name in HIDDEN and not closing:
             if not tag[0].endswith("/>"):
-                end = re.compile(rf"</{re.escape(name)}\s*(?:>|\Z)", re.IGNORECASE).search(html, at)
-                at = end.end() if end else len(html)
+                end = None if name in unended else re.compile(rf"</{re.escape(name)}\s*(?:>|\Z)", re.IGNORECASE).search(html, at)
+                if end:
+                    at = end.end()
+                elif name in RAW_TEXT:
+                    at = len(html)
+                else:
+                    unended.add(name)
             continue
         if name == "br":
             page.parts.append((" ", False))

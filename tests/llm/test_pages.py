@@ -32,6 +32,23 @@ def test_omitted_end_tags_hide_no_text(start):
     assert main_text(f"<html>{start}<p>{PROSE}</p>").endswith(PROSE)
 
 
+@pytest.mark.parametrize("wrapper", ["form id=form1", "div class='page no-sidebar'", "div class=has-sidebar", "div id=search-results"])
+@pytest.mark.parametrize("article", ["article", "main", "div role=main", "div"])
+def test_wrappers_around_the_article_are_no_furniture(wrapper, article):
+    page = f"<body><a href=1>Skip</a><{wrapper}><nav>Menu</nav><{article}><p>{PROSE}</p></{article.split()[0]}></{wrapper.split()[0]}></body>"
+    assert main_text(page) == PROSE
+
+
+def test_header_names_inside_an_article_are_text():
+    assert main_text(f"<div class=site-header>Site</div><article><div class=entry-header><h1>Ferries</h1></div><p>{PROSE}</p></article>") == f"Ferries\n{PROSE}"
+
+
+def test_articles_among_comments_and_lone_forms_stay_out():
+    comments = f"<div id=comments><article><p>Made-up comment. {PROSE}</p></article></div>"
+    assert main_text(f"<main><article><p>{PROSE}</p></article>{comments}</main>") == PROSE
+    assert main_text("<form><label>Mail</label><input></form>") == ""
+
+
 @pytest.mark.parametrize("html", [None, "", "<p", "<script>never closed", "<!-- never closed", "<nav><a>x</a></nav>"])
 def test_damaged_and_empty_pages_give_no_text(html):
     assert main_text(html) == ""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html import unescape
 
 import pyarrow as pa
@@ -32,7 +32,7 @@ HIDDEN = frozenset("script style template noscript svg math iframe object select
 #: Those whose contents run to the end of the page if the end tag is missing; of the others only the tag is skipped then.
 RAW_TEXT = frozenset("script style title textarea iframe".split())
 #: Elements around text that is not part of an article.
-FURNITURE = frozenset("nav footer aside form menu dialog button fieldset".split())
+FURNITURE = frozenset("nav footer aside menu dialog button fieldset".split())
 #: Elements that hold the article.
 ARTICLE = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -43,13 +43,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that the next of their kind ends.
 CLOSED_BY_NEXT = frozenset("p li td th tr dt dd option".split())
 
+#: What an element's surroundings say about its text, from article text up to what never belongs to it.
+TEXT, WRAPPED, NAMED, FIRM = range(4)
+
 #: Words in class, id and role attributes that name page furniture.
-_NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsored|promo|banner|sidebar|menu|menubar|nav|navbar|navigation|breadcrumbs?|footer|masthead|"
-    r"comments?|disqus|replies|respond|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|"
-    r"toolbar|pagination|pager|complementary|contentinfo|search|header|site-header|page-header)(?:$|[\s_-])",
-    re.IGNORECASE,
+_NAMES = (
+    r"ads?|adverts?|advertisements?|advertising|sponsored|promo|breadcrumbs?|comments?|disqus|replies|respond|cookies?|consent|notice|alert|popup|modal|"
+    r"newsletter|subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|complementary|contentinfo"
 )
+#: Those that, as part of a longer name such as "no-sidebar", often tell how a wrapper around the article looks.
+_LAYOUT = r"banner|sidebar|menu|menubar|nav|navbar|navigation|footer|masthead|widget|toolbar|search|header"
+_NAMED = re.compile(rf"(?:^|[\s_-])(?:{_NAMES})(?:$|[\s_-])|(?:^|\s)(?:{_LAYOUT})(?:$|\s)", re.IGNORECASE)
+_WRAPPER = re.compile(rf"(?:^|[\s_-])(?:{_LAYOUT})(?:$|[\s_-])", re.IGNORECASE)
+_HEADER = re.compile(r"(?:^|(?<=[\s_-]))header(?=$|[\s_-])", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|$)""", re.IGNORECASE)
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""", re.DOTALL)
 
@@ -65,7 +71,7 @@ PROSE = 0.2
 class Block:
     text: str
     linked: float
-    furniture: bool
+    mark: int
     article: bool
     heading: bool = False
 
@@ -73,10 +79,17 @@ class Block:
 @dataclass
 class _Open:
     name: str
-    furniture: bool
+    mark: int
     article: bool
 
 
+def _name_mark(names: str, in_article: bool) -> int:
+    """What the names of an element say about it; an article's own header is text."""
+    if in_article:
+        names = _HEADER.sub("", names)
+    return NAMED if _NAMED.search(names) else WRAPPED if _WRAPPER.search(names) else TEXT
+
+
 @dataclass
 class _Page:
     open: list[_Open] = field(default_factory=list)
@@ -87,8 +100,8 @@ class _Page:
         text = " ".join("".join(t for t, _ in self.parts).split())
         if text:
             linked = sum(len("".join(t.split())) for t, link in self.parts if link)
-            top = self.open[-1] if self.open else _Open("", False, False)
-            self.blocks.append(Block(text, linked / len(text.replace(" ", "")), top.furniture, top.article, top.name in HEADINGS))
+            top = self.open[-1] if self.open else _Open("", TEXT, False)
+            self.blocks.append(Block(text, linked / len(text.replace(" ", "")), top.mark, top.article, top.name in HEADINGS))
         self.parts = []
 
     def start(self, name: str, attributes: str) -> None:
@@ -97,12 +110,19 @@ class _Page:
         if self.open and self.open[-1].name == "head":  # all that may stand in a head is hidden or void and never comes here
             self.open.pop()
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-        above = self.open[-1] if self.open else _Open("", False, False)
-        named = name not in ("html", "body") and name not in ARTICLE and any(_NAMED.search(found.get(k, "")) for k in ("class", "id", "role"))
-        hidden = "hidden" in found or found.get("aria-hidden") == "true"
-        page_header = name == "header" and not above.article
-        article = above.article or name in ARTICLE or found.get("itemprop") == "articleBody" or found.get("role") in ("main", "article")
-        self.open.append(_Open(name, above.furniture or named or hidden or page_header or name in FURNITURE, article))
+        above = self.open[-1] if self.open else _Open("", TEXT, False)
+        role = found.get("role", "").lower()
+        main = name == "main" or role == "main"
+        opens = main or name in ARTICLE or role == "article" or found.get("itemprop") == "articleBody"
+        inherited = TEXT if opens and above.mark <= (NAMED if main else WRAPPED) else above.mark
+        if "hidden" in found or found.get("aria-hidden") == "true" or name in FURNITURE or (name == "header" and not above.article):
+            own = FIRM
+        elif opens or name in ("html", "body"):
+            own = TEXT
+        else:
+            own = _name_mark(" ".join(found[k] for k in ("class", "id", "role") if k in found), above.article)
+            own = max(own, WRAPPED) if name == "form" else own
+        self.open.append(_Open(name, max(inherited, own), above.article or opens))
 
     def end(self, name: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -147,7 +167,7 @@ def page_blocks(html: str) -> list[Block]:
 
 def _first_pass(block: Block) -> bool | None:
     """True for article text, False for boilerplate, None where the block gives no clue."""
-    if block.furniture or block.linked >= LINKED:
+    if block.mark or block.linked >= LINKED:
         return False
     if block.article:
         return True
@@ -160,10 +180,19 @@ def _first_pass(block: Block) -> bool | None:
 def main_text(html: str | None) -> str:
     """The article's blocks joined by line breaks; empty if there are none.
 
-    If the page marks its article, only that part counts.
+    If the page marks its article, only that part counts.  A form or a layout name around all of
+    the page's prose doesn't make it furniture.
     """
     blocks = page_blocks(html or "")
-    if any(b.article and not b.furniture for b in blocks):
+    text = _chosen(blocks)
+    if text or all(b.mark != WRAPPED for b in blocks):
+        return text
+    lifted = [replace(b, mark=TEXT) if b.mark == WRAPPED else b for b in blocks]
+    return _chosen(lifted) if any(len(b.text) > SHORT and _first_pass(b) for b in lifted) else ""
+
+
+def _chosen(blocks: list[Block]) -> str:
+    if any(b.article and not b.mark for b in blocks):
         blocks = [b for b in blocks if b.article]
     labels = [_first_pass(b) for b in blocks]
     if not any(x is not None for x in labels):

@@ -43,6 +43,11 @@ def test_header_names_inside_an_article_are_text():
     assert main_text(f"<div class=site-header>Site</div><article><div class=entry-header><h1>Ferries</h1></div><p>{PROSE}</p></article>") == f"Ferries\n{PROSE}"
 
 
+def test_links_inside_an_article_are_text():
+    links = "<ul><li><a href=1>First source</a></li><li><a href=2>Second source</a></li></ul>"
+    assert main_text(f"{links}<article><p>{PROSE}</p>{links}<p><a href=3>{PROSE}</a></p></article>") == f"{PROSE}\nFirst source\nSecond source\n{PROSE}"
+
+
 def test_articles_among_comments_and_lone_forms_stay_out():
     comments = f"<div id=comments><article><p>Made-up comment. {PROSE}</p></article></div>"
     assert main_text(f"<main><article><p>{PROSE}</p></article>{comments}</main>") == PROSE

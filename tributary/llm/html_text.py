@@ -167,10 +167,12 @@ def page_blocks(html: str) -> list[Block]:
 
 def _first_pass(block: Block) -> bool | None:
     """True for article text, False for boilerplate, None where the block gives no clue."""
-    if block.mark or block.linked >= LINKED:
+    if block.mark:
         return False
     if block.article:
         return True
+    if block.linked >= LINKED:
+        return False
     if len(block.text) <= SHORT:
         return None
     words = block.text.lower().split()

@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tributary.llm.pieces import decoded, encoded, piece_table
+from tributary.llm.queries import document_tokens
 from tributary.llm.token_counts import safe_parts, with_token_counts
 
 ODD_TEXTS = [
@@ -32,6 +33,14 @@ def test_lattice_tokens_equal_the_library_and_decode_back(spark, model_path, sf0
     assert encoded(frame.limit(0), pieces).count() == 0
 
 
+def test_every_document_is_encoded(spark, model_path, sf0001):
+    model = SentencePieceProcessor(model_file=model_path)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    rows = document_tokens(spark, sf0001).collect()
+    assert len(rows) == len(texts)
+    assert all(r.tokens == model.encode(texts[r.doc_id]) and r.decoded == texts[r.doc_id].replace("▁", " ") for r in rows)
+
+
 def test_counts_equal_the_library(spark, model_path, sf001):
     model = SentencePieceProcessor(model_file=model_path)
     texts = ODD_TEXTS + ["one two  three\n" * 20_000, "word " * 30_000, "x" * 200_000]

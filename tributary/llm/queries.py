@@ -56,11 +56,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_sequences(_documents(spark, data_dir))
 
 
-def turn_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token ids of every chat turn, and the text that they spell."""
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text that they spell."""
     pieces = piece_table(spark, _piece_model())
-    turns = spark.read.parquet(table_path(data_dir, "conversations")).select("conv_id", "turn", "text")
-    return decoded(encoded(turns, pieces), pieces).select("conv_id", "turn", "tokens", "decoded")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return decoded(encoded(docs, pieces), pieces).select("doc_id", "tokens", "decoded")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

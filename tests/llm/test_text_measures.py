@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tributary.llm import grams
+from tributary.llm.quality_classifier import PAIRS, features
 from tributary.llm.quality_rules import clean_documents, line_fault, text_measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -45,6 +46,15 @@ def test_long_texts_hash_like_their_words(text):
     assert grams.word_hashes(raw(text)).tolist() == [apart[w] for w in words]
 
 
+def test_repetition_counts_wherever_it_stands():
+    few, many = [f"w{i * i % 11}" for i in range(400)], [f"word{i}" for i in range(400)]
+    share = lambda words: features(raw(" ".join(words)))[PAIRS + 2]
+    windows = lambda words: [words[i : i + 200] for i in range(0, len(words), 200)]
+    for words in (few + many, many + few, few + many[:30], few[:50], many):
+        assert share(words) == pytest.approx(1 - sum(len(set(w)) for w in windows(words)) / len(words), abs=1e-6)
+    assert share(few + many) == share(many + few) > 0.4
+
+
 def test_rules_fault_furniture_and_pass_prose():
     assert line_fault("The harbour was quiet, and nobody had seen the boat since Friday.") is None
     assert line_fault("") is None

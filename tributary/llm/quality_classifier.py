@@ -18,10 +18,20 @@ from tributary.llm.grams import text_bytes, window_hashes, word_hashes
 
 PAIRS = 1024
 MEASURES = 3
+#: Words among which repeats count for the share of distinct words, so that it doesn't fall with a text's length.
+WINDOW = 200
 #: Most documents of each kind, trusted and unlabelled, that the model is fitted on.
 SAMPLE = 4000
 
 
+def repeated_share(words: np.ndarray) -> float:
+    """Share of words that occurred before in their window, over successive windows of the whole text."""
+    whole = len(words) - len(words) % WINDOW
+    windows = np.sort(words[:whole].reshape(-1, WINDOW), axis=1)
+    distinct = len(windows) + np.count_nonzero(windows[:, 1:] != windows[:, :-1]) + len(np.unique(words[whole:]))
+    return 1 - distinct / len(words)
+
+
 def features(text: np.ndarray) -> np.ndarray:
     """Hashed character-pair frequencies and shares of repeated words; all zero without text."""
     x = np.zeros(PAIRS + MEASURES, np.float32)
@@ -31,7 +41,7 @@ def features(text: np.ndarray) -> np.ndarray:
     words = word_hashes(text, fold_case=True)
     if len(words) > 3:
         windows = np.sort(window_hashes(words, 3))
-        x[PAIRS:] = (words[1:] == words[:-1]).mean(), (windows[1:] == windows[:-1]).mean(), 1 - len(np.unique(words[-200:])) / len(words[-200:])
+        x[PAIRS:] = (words[1:] == words[:-1]).mean(), (windows[1:] == windows[:-1]).mean(), repeated_share(words)
     return x
 
 

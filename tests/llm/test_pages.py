@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
+import pyarrow as pa
 import pytest
 
 from tributary.llm.html_text import main_text, with_main_text
@@ -90,6 +94,39 @@ def test_derived_records_link_to_their_response():
     assert conversion["record_id"] in metadata["record"].decode()
 
 
+def test_all_headers_of_the_source_survive():
+    more = {"WARC-IP-Address": "192.0.2.1", "WARC-Truncated": "length", "WARC-Concurrent-To": "<urn:uuid:2>"}
+    fields = read_head(derivatives(response(b"<p>hi</p>", **more))[0]["record"])[2].decode()
+    assert all(f"source-{k.lower()}: {v}\r\n" in fields for k, v in more.items())
+
+
+def chunked(data: bytes) -> bytes:
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(x), x) for x in (data[:50], data[50:])) + b"0\r\n\r\n"
+
+
+PAGE = f"<article><p>{PROSE}</p></article>".encode()
+RAW_DEFLATE = zlib.compressobj(wbits=-15)
+
+
+@pytest.mark.parametrize(("headers", "payload"), [
+    ("Transfer-Encoding: chunked", chunked(PAGE)),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(PAGE[:60]) + gzip.compress(PAGE[60:]))),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", PAGE),
+    ("Transfer-Encoding: gzip, chunked", chunked(gzip.compress(PAGE))),
+    ("Content-Encoding: gzip", gzip.compress(PAGE)[:-8]),
+    ("Content-Encoding: deflate", zlib.compress(PAGE)),
+    ("Content-Encoding: deflate", RAW_DEFLATE.compress(PAGE) + RAW_DEFLATE.flush()),
+    ("Content-Encoding: br", pa.compress(PAGE, "brotli", asbytes=True)),
+    ("Content-Encoding: br", PAGE),
+    ("Content-Encoding: zstd", pa.compress(PAGE, "zstd", asbytes=True)),
+])
+def test_encoded_payloads_are_read_and_keep_their_digests(headers, payload):
+    source = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>"}
+    metadata, conversion = derivatives(warc_record(source, f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload))
+    assert read_head(conversion["record"])[2].decode().strip() == PROSE
+    assert metadata["payload_digest"] == digest(payload)
+
+
 def test_other_records_give_nothing(spark):
     rows = [(1, response(b"<p>hi</p>"), "x"), (2, response(b"", **{"WARC-Type": "request"}), "x"), (3, None, "x"), (4, b"\xff\x00", "x"), (5, response(b""), "x")]
     out = with_derivatives(spark.createDataFrame(rows, "page_id int, record binary, refers_to string")).collect()

@@ -1,7 +1,7 @@
 """Derivatives of web archives: metadata and plain text for every archived response.
 
-Each WARC response record gives a metadata record with the source's headers and digests, and a
-conversion record with the page's text.  Both refer to the response; their identifiers follow from
+Each WARC response record gives a metadata record with all of the source's headers and its digests,
+and a conversion record with the page's text.  Both refer to the response; their identifiers follow from
 its own, so a repeated task writes the same records.
 """
 
@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -53,6 +55,70 @@ def _charset(content_type: str) -> str:
     return name
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The body behind chunked transfer coding; ``data`` itself if it isn't chunked, as in archives that store it joined."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n").match(data, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(data[size.end() : size.end() + n])
+        at = size.end() + n
+        at += 2 if data[at : at + 2] == b"\r\n" else 1 if data[at : at + 1] == b"\n" else 0
+    return b"".join(parts) if parts else data
+
+
+def _inflated(data: bytes, wbits: int) -> bytes:
+    """What can be read of one or more zlib streams; truncated and damaged ones give their beginning."""
+    parts = []
+    while data:
+        stream = zlib.decompressobj(wbits)
+        try:
+            for at in range(0, len(data), 1 << 14):
+                parts.append(stream.decompress(data[at : at + (1 << 14)]))
+                if stream.eof:
+                    data = stream.unused_data + data[at + (1 << 14) :]
+                    break
+            else:
+                break
+        except zlib.error:
+            break
+    return b"".join(parts)
+
+
+def _decompressed(data: bytes, coding: str) -> bytes:
+    """The content behind one content coding; as it is if the archive stores it decoded, empty if it can't be read."""
+    if coding in ("", "identity"):
+        return data
+    if coding in ("gzip", "x-gzip"):
+        return _inflated(data, 31) if data[:2] == b"\x1f\x8b" else data
+    found = b""
+    if coding == "deflate":
+        found = _inflated(data, 15) or _inflated(data, -15)
+    elif coding in ("br", "zstd"):
+        found = _streamed(data, "brotli" if coding == "br" else coding)
+    return found or (data if data.lstrip()[:1] == b"<" else b"")
+
+
+def _streamed(data: bytes, compression: str) -> bytes:
+    parts = []
+    try:
+        with pa.input_stream(pa.BufferReader(data), compression=compression) as stream:
+            while part := stream.read(1 << 14):
+                parts.append(part)
+    except (OSError, pa.ArrowException):  # truncated or damaged: keep the beginning
+        pass
+    return b"".join(parts)
+
+
+def content(payload: bytes, http: dict[str, str]) -> bytes:
+    """The page as its server meant it: ``payload`` without the transfer and content codings that the HTTP headers name."""
+    codings = [x.strip().lower() for name in ("content-encoding", "transfer-encoding") for x in http.get(name, "").split(",")]
+    for coding in reversed(codings):
+        payload = _unchunked(payload) if coding == "chunked" else _decompressed(payload, coding)
+    return payload
+
+
 def derivatives(response: bytes | None) -> list[dict]:
     """The metadata and the conversion record of one response record; none for anything else."""
     version, source, rest = read_head(response or b"")
@@ -65,9 +131,9 @@ def derivatives(response: bytes | None) -> list[dict]:
     payload_digest = source.get("warc-payload-digest") or digest(payload)
     facts = {
         "status": status, "source-block-digest": source.get("warc-block-digest") or digest(block), "source-payload-digest": payload_digest,
-        "payload-length": str(len(payload)), **{f"http-{k}": v for k, v in http.items()},
+        "payload-length": str(len(payload)), **{f"source-{k}": v for k, v in source.items()}, **{f"http-{k}": v for k, v in http.items()},
     }
-    text = main_text(payload.decode(_charset(http.get("content-type", "")), "replace"))
+    text = main_text(content(payload, http).decode(_charset(http.get("content-type", "")), "replace"))
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts.items()).encode()),
         "conversion": ("text/plain; charset=utf-8", text.encode("utf-8", "replace")),

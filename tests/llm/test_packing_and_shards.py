@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from tributary.llm.packing import LENGTHS, pack, packed_sequences
 from tributary.llm.queries import quality_scores, shuffled_documents
-from tributary.llm.sharding import shuffled_shards, write_shards
+from tributary.llm.sharding import scattered_records, shuffled_shards, write_shards
 
 
 def test_packing_is_whole_tight_and_downsized(spark, sf001):
@@ -68,6 +68,13 @@ def test_many_buckets_and_written_shards(spark, scratch):
     assert shuffled_shards(frame.limit(0)).count() == 0
 
 
+def test_equal_records_part(spark):
+    frame = spark.createDataFrame([(1, "same text")] * 2000, "doc_id long, text string")
+    sizes = [r["count"] for r in scattered_records(frame, "text", 42, 1000).groupBy("bucket").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300
+    assert shuffled_shards(frame, bucket_bytes=1000).count() == 2000
+
+
 @pytest.mark.parametrize("table", ["sf001", "odd_dir"])
 def test_classifier_is_right_on_labels_it_never_saw(spark, table, request):
     folder = request.getfixturevalue(table)

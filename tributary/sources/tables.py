@@ -89,6 +89,19 @@ def save_table(df: DataFrame, name: str, location: str, partition_by: list[str]
     return register_path(spark, name, location, schema, partition_by)
 
 
+def save_bucketed(df: DataFrame, name: str, location: str, keys: list[str], buckets: int, partition_by: list[str] | None = None) -> DataFrame:
+    """Save ``df`` as a new table whose rows lie in ``buckets`` files by a hash of ``keys``, sorted by them.
+
+    Tables with equal buckets join and group by these keys without a shuffle.  Each bucket is
+    written by one task, so ``buckets`` should follow the size of the data.
+    """
+    writer = df.repartition(buckets, *keys).write.mode("errorifexists").format("parquet").option("path", location)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def _layout(spark: SparkSession, name: str) -> tuple[T.StructType, list[str]]:
     """Columns of a table, and those it is partitioned by."""
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in spark.table(name).schema.fields])

@@ -5,12 +5,15 @@ Every function takes (spark, data_dir) and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.centroids import clustered, first_by_hash
 from tributary.llm.embedding_join import near_vectors
+from tributary.llm.exact_search import top_scores
 from tributary.llm.html_text import with_main_text
 from tributary.llm.jaccard_join import near_duplicates
 from tributary.llm.packing import packed_sequences
@@ -18,7 +21,9 @@ from tributary.llm.pieces import decoded, encoded, piece_table
 from tributary.llm.quality_classifier import scored, train
 from tributary.llm.quality_rules import clean_documents
 from tributary.llm.sharding import shuffled_shards
+from tributary.llm.token_alignment import aligned_tokens, with_link_measures
 from tributary.llm.token_counts import with_token_counts
+from tributary.llm.vectors import whole_vector
 from tributary.session import table_path
 
 #: Longest text, in tokens, that fits the model's context.
@@ -96,3 +101,30 @@ def shuffled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "record.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _whole_embeddings(spark: SparkSession, data_dir: str, scale: int) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", whole_vector("embedding", scale).alias("vector"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str, k: int = 16, dimensions: int = 64) -> DataFrame:
+    """Every embedding's nearest of 16 centroids after three rounds, with sums of the squared distances."""
+    vectors = _whole_embeddings(spark, data_dir, 64).where(F.size("vector") == dimensions)
+    rows, centroids = clustered(vectors, first_by_hash(vectors, k, salt=1), rounds=3)
+    sums = {r.cluster: r.inertia for r in rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    facts = [(c, n, sum(sums.values()), digests[c]) for c, n in sums.items()]
+    about = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return with_link_measures(aligned_tokens(_documents(spark, data_dir).select("doc_id", "text"), byte_level, _piece_model()))
+
+
+def best_matches(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
+    """The five embeddings with the highest inner products for every fiftieth embedding, by id."""
+    vectors = _whole_embeddings(spark, data_dir, 256)
+    return top_scores(vectors.where(F.col("vec_id") % every == 0), vectors)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tributary.session import new_dir
 
@@ -20,3 +23,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def shuffle_width(df: DataFrame) -> int:
     """Number of partitions that the session's shuffles have; it follows the size of the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While this is open, Arrow functions of jobs that run get at most ``rows`` rows at once, for tables with large rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

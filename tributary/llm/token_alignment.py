@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.storage import stored
+from tributary.llm.storage import rows_per_batch, stored
 
-#: Bytes of text that are encoded and joined at a time, and aligned texts that are read at a time.
-TEXT_BYTES = 1 << 22
-TEXTS = 1000
+#: Bytes of text that are encoded and joined at a time, and texts that a task holds at a time.
+TEXT_BYTES = 1 << 18
+TEXTS = 500
 
 ALIGNMENT = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 _LISTS = pa.list_(pa.int32())
@@ -147,7 +147,11 @@ def with_link_measures(aligned: DataFrame) -> DataFrame:
     the most frequent one of its B id, ties included.  ``groups_sha256`` is the digest of all groups
     written as ``a1,a2|b1;a3|b2``; it is empty for texts without tokens.
     """
-    aligned = stored(aligned, "aligned-tokens")
+    with rows_per_batch(aligned.sparkSession, TEXTS):
+        return stored(_with_measures(stored(aligned, "aligned-tokens")), "link-measures")
+
+
+def _with_measures(aligned: DataFrame) -> DataFrame:
     # One token of a pair ends with the other, so the two vocabularies bound the number of pairs, whatever the texts are.
     counts = pair_counts(aligned).toArrow()
     keys = _pair_keys(counts.column("a").to_numpy(), counts.column("b").to_numpy())
@@ -160,10 +164,9 @@ def with_link_measures(aligned: DataFrame) -> DataFrame:
     measures = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(at, TEXTS) for at in range(0, whole.num_rows, TEXTS)):
-                found = _measures(batch, *known.value)
-                yield pa.record_batch([*(batch.column(f.name) for f in kept), *found.values()], names=[*(f.name for f in kept), *found])
+        for batch in batches:
+            found = _measures(batch, *known.value)
+            yield pa.record_batch([*(batch.column(f.name) for f in kept), *found.values()], names=[*(f.name for f in kept), *found])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), measures])
     return aligned.mapInArrow(measure, schema)

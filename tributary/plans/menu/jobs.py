@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.joins import flag_unmatched, star_join
-from tributary.operators.merge import merge
+from tributary.operators.merge import merge_into_table
 from tributary.session import new_dir, table_path
 from tributary.sources import tables
 
@@ -283,23 +283,6 @@ def insert_values(
     return tables.insert_rows(spark, target, rows)
 
 
-def merge_into_table(
-    spark: SparkSession,
-    table: str,
-    source: DataFrame,
-    keys: list[str],
-    update_columns: list[str] | None = None,
-    insert: bool = True,
-) -> DataFrame:
-    """MERGE ``source`` into the named table on ``keys`` and replace the table with the result.
-
-    The result is written to a new folder before the name moves, so the table is never
-    overwritten while being read and an ambiguous match leaves it unchanged.
-    """
-    merged = merge(spark.table(table), source, keys, update_columns, insert)
-    return tables.save_table(merged, table, new_dir(spark, table.replace(".", "-")))
-
-
 def upsert_members(
     spark: SparkSession, data_dir: str, changes: DataFrame, database: str = DEFAULT_DATABASE
 ) -> DataFrame:

@@ -8,6 +8,7 @@ failed write leaves the previous contents readable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -16,6 +17,11 @@ def quote_name(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def quote_text(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ddl_columns(schema: T.StructType) -> str:
     """Column list for CREATE TABLE, e.g. ```a` INT, `b` STRING``."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -89,6 +95,39 @@ def save_table(df: DataFrame, name: str, location: str, partition_by: list[str]
     return register_path(spark, name, location, schema, partition_by)
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns that a table is partitioned by, in their order."""
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def replace_partitions(df: DataFrame, name: str, location: str, replaced: list[tuple]) -> DataFrame:
+    """Let the partitions that occur in ``df`` consist of its rows; other partitions and their files stay as they are.
+
+    The rows are written to the new folder ``location`` first; then each partition's name moves there.
+    ``replaced`` lists the values (as text or None) of partitions whose rows ``df`` stands for; those that it has
+    no rows of are dropped from the table.
+    """
+    spark = df.sparkSession
+    columns = partition_columns(spark, name)
+    df.hint("rebalance", *columns).write.mode("errorifexists").partitionBy(*columns).parquet(location)
+    values = [F.col(c).cast("string").alias(c) for c in columns]
+    written = spark.read.schema(df.schema).parquet(location).select(*values, F.col("_metadata.file_path").alias("file"))
+    # A file's path is encoded once; '+' stands for itself there.
+    folder = F.url_decode(F.replace(F.regexp_replace("file", "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    folders = {tuple(r)[:-1]: r.folder for r in written.select(*columns, folder.alias("folder")).distinct().collect()}
+    known = {tuple(r) for r in spark.table(name).select(*values).distinct().collect()} if folders else set()
+    spec = lambda part: "PARTITION (" + ", ".join(f"`{c}` = {'null' if v is None else quote_text(v)}" for c, v in zip(columns, part)) + ")"
+    for part, place in folders.items():
+        if part in known:
+            spark.sql(f"ALTER TABLE {quote_name(name)} {spec(part)} SET LOCATION {quote_text(place)}")
+        else:
+            spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {spec(part)} LOCATION {quote_text(place)}")
+    for part in set(replaced) - set(folders):
+        spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS {spec(part)}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def save_bucketed(df: DataFrame, name: str, location: str, keys: list[str], buckets: int, partition_by: list[str] | None = None) -> DataFrame:
     """Save ``df`` as a new table whose rows lie in ``buckets`` files by a hash of ``keys``, sorted by them.
 
@@ -105,7 +144,7 @@ def save_bucketed(df: DataFrame, name: str, location: str, keys: list[str], buck
 def _layout(spark: SparkSession, name: str) -> tuple[T.StructType, list[str]]:
     """Columns of a table, and those it is partitioned by."""
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in spark.table(name).schema.fields])
-    return schema, [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    return schema, partition_columns(spark, name)
 
 
 def create_table_as(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
@@ -139,6 +178,17 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Keep a text under ``key`` with the table itself."""
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ({quote_text(key)} = {quote_text(value)})")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """What :func:`set_table_property` has kept, or None."""
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
+    return found.get(key)
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column names and SQL types of a table: ``position, col_name, data_type``."""
     rows = [

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import rows_of, spark_rows
 from tributary.plans.landing import jobs as landing
@@ -76,3 +77,15 @@ def test_duplicate_records_match_brute_force(spark, scratch):
     want = [(no, n, totals[no]) for (no, _), n in per_file.items() if totals[no] > 1]
     assert got == rows_of(want)
     assert {r[0] for r in got} == {Decimal(1)}
+
+
+def test_an_ingest_called_again_by_name_goes_on_where_it_stopped(spark, scratch):
+    landing_dir = scratch + "/landing"
+    for files, rows in enumerate([3, 5, 0], 1):
+        if rows:
+            _delivery(spark, _rows(10 * files, rows, "view"), landing_dir)
+        table = landing.ingest(spark, landing_dir, landing.new_target(spark, "landing_again.events"))
+        assert table.count() == (3 if files == 1 else 8)
+    spark.sql(f"CREATE TABLE landing_again.other (No int) USING parquet LOCATION '{scratch}/other'")
+    with pytest.raises(ValueError, match="was not filled by an ingest"):
+        landing.new_target(spark, "landing_again.other")

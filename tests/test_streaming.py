@@ -24,6 +24,19 @@ def test_snapshot_retry_and_replacement(spark, scratch):
     assert spark_rows(spark.table("snapshot_test")) == rows_of([("a", 3), ("c", 1)])
 
 
+def test_snapshot_of_a_stream_without_files_is_empty(spark, scratch):
+    spark.createDataFrame([], "k string").write.parquet(f"{scratch}/src")
+    for part in os.listdir(f"{scratch}/src".removeprefix("file:")):
+        if part.startswith("part"):
+            os.remove(f"{scratch}/src/{part}".removeprefix("file:"))
+    counts = spark.readStream.schema("k string").parquet(f"{scratch}/src").groupBy("k").count()
+    for rows in ([], [("a", 1)]):
+        with StreamRunner(spark) as runner:
+            found = runner.drain_to_snapshot(counts, "empty_snapshot_test", f"{scratch}/snap", f"{scratch}/ck", state_partitions=1)
+            assert spark_rows(found) == rows and found.columns == ["k", "count"]
+        spark.createDataFrame([("a",)], "k string").write.mode("append").parquet(f"{scratch}/src")
+
+
 def test_runner_drains_complete_aggregate_and_stops(spark, scratch):
     src = scratch + "/src"
     spark.createDataFrame([("a",), ("b",), ("a",)], "k string").write.parquet(src)

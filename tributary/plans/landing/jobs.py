@@ -30,6 +30,10 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
+# Table property that names the progress record.
+PROGRESS = "ingest.checkpoint"
+
+
 @dataclass
 class IngestTarget:
     """A target table with its folder and the checkpoint that records ingested files."""
@@ -40,7 +44,16 @@ class IngestTarget:
 
 
 def new_target(spark: SparkSession, table: str) -> IngestTarget:
-    """A fresh folder and checkpoint for ``table``, side by side below the work root."""
+    """Where ``table`` is ingested: its own folder and progress record if it exists, else new ones.
+
+    The progress record belongs to the table and is found by the table's name, so a later call goes on
+    with the files that are not in it yet.  A table that was not ingested has none and is refused.
+    """
+    if spark.catalog.tableExists(table):
+        checkpoint = tables.table_property(spark, table, PROGRESS)
+        if checkpoint is None:
+            raise ValueError(f"{table} exists but was not filled by an ingest; ingesting into it could repeat its rows")
+        return IngestTarget(table, tables.table_location(spark, table), checkpoint)
     root = new_dir(spark, table.replace(".", "-"))
     database = table.split(".")[0] if "." in table else None
     if database and not spark.catalog.databaseExists(database):
@@ -60,6 +73,7 @@ def ingest(spark: SparkSession, landing_dir: str, target: IngestTarget, schema:
     has processed the backlog.
     """
     tables.create_table(spark, target.table, schema, target.location)
+    tables.set_table_property(spark, target.table, PROGRESS, target.checkpoint)
     with StreamRunner(spark) as runner:
         runner.drain_to_table(landing_stream(spark, landing_dir, schema), target.table, target.checkpoint, "ingest")
     spark.catalog.refreshTable(target.table)

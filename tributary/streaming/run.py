@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tributary.session import unique_name
-from tributary.sources.tables import quote_name
+from tributary.sources.tables import create_table, quote_name
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State partitions for aggregations whose number of keys stays small as data grows.
@@ -133,10 +133,13 @@ class StreamRunner:
         """Keep the complete result of a streaming aggregate as ``table``, replaced on each trigger.
 
         Micro-batches run in the stream's own session, so the caller's session refreshes
-        the table afterwards instead of serving a cached, older snapshot.
+        the table afterwards instead of serving a cached, older snapshot.  Before there is any
+        input the table is empty.
         """
         writer = snapshot_writer(table, root, order)
         self.drain_each_batch(aggregate, writer, checkpoint, "complete", name, state_partitions)
+        if not self.spark.catalog.tableExists(table):  # no input yet, so no batch
+            create_table(self.spark, table, aggregate.schema, f"{root.rstrip('/')}/empty")
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 

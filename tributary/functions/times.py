@@ -61,3 +61,17 @@ def month_of_text_datetime(c: str | Column) -> Column:
 def hour_of_day_utc(ts: str | Column) -> Column:
     """Hour of day (0-23) of an instant in UTC, whatever the session time zone."""
     return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
+def utc_instant(ts: str | Column) -> Column:
+    """The instant of a time without a zone that is written in UTC."""
+    return F.concat(_col(ts).cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def utc_period(ts: str | Column, unit: str) -> Column:
+    """First instant of the ``hour``, ``day`` or ``month`` of an instant in the UTC calendar."""
+    seconds = F.unix_seconds(_col(ts))
+    if unit == "hour":
+        return F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    return F.timestamp_seconds(F.unix_date(F.trunc(day, "month") if unit == "month" else day).cast("long") * 86400)

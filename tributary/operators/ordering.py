@@ -26,6 +26,9 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 # Range of order numbers that one task handles for one group.
 ORDER_SPAN = 1 << 22
 
+# Seconds that one task handles for one key of an as-of join.
+TIME_SPAN = 3600
+
 FILE = "__file"
 FILE_ID = "__file_id"
 ROW = "__row"
@@ -112,3 +115,31 @@ def with_running_count(df: DataFrame, group: list[str], order: str, counted: Col
         .withColumn(name, F.col("__offset") + F.sum("__counted").over(so_far))
         .select(*df.columns, name)
     )
+
+
+def with_latest_before(events: DataFrame, states: DataFrame, keys: list[str], time: str, state_time: str, order: list[str], name: str, span_seconds: int = TIME_SPAN) -> DataFrame:
+    """Add ``name``: the row of ``states`` with equal ``keys`` that was the latest one at each event's ``time`` (an as-of join).
+
+    A state counts from its ``state_time`` on; of several with the latest time, the one that is last by the
+    columns ``order`` wins.  ``name`` is a struct of ``state_time``, ``order`` and the other columns of ``states``; it is NULL if
+    there is no such state, or if a key or time is NULL.  No pairs are made: both tables are sorted into one sequence per key
+    and stretch of time, so a key that holds a large share of the rows is spread over many tasks.
+    """
+    others = [c for c in states.columns if c not in (*keys, state_time, *order)]
+    usable = " and ".join(f"`{c}` is not null" for c in keys)
+    state = F.struct(state_time, *order, *others)
+    event = F.struct(*[F.col(c) for c in events.columns])
+    kind = {"state": states.select(state.alias("s")).schema["s"].dataType, "event": events.select(event.alias("e")).schema["e"].dataType}
+    known = states.where(f"{usable} and `{state_time}` is not null").select(*keys, F.col(state_time).alias("__at"), state.alias("__state"), F.lit(None).cast(kind["event"]).alias("__event"))
+    asked = events.select(*keys, F.col(time).alias("__at"), F.lit(None).cast(kind["state"]).alias("__state"), event.alias("__event"))
+    lost = asked.where(f"not ({usable}) or __at is null").select("__event.*", F.col("__state").alias(name))
+    rows = known.union(asked.where(f"{usable} and __at is not null")).withColumn(BLOCK, F.floor(F.unix_seconds("__at") / span_seconds))
+
+    last = known.withColumn(BLOCK, F.floor(F.unix_seconds("__at") / span_seconds)).groupBy(*keys, BLOCK).agg(F.max("__state").alias("__last"))
+    # What a stretch inherits: the last state of the latest earlier stretch that has one.
+    stretches = rows.select(*keys, BLOCK).distinct().join(last, [*keys, BLOCK], "left")
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = stretches.select(*keys, BLOCK, F.max("__last").over(earlier).alias("__carried"))
+    so_far = Window.partitionBy(*keys, BLOCK).orderBy("__at", F.col("__event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("__found", F.max("__state").over(so_far)).where("__event is not null").join(carried, [*keys, BLOCK])
+    return found.select("__event.*", F.coalesce("__found", "__carried").alias(name)).union(lost)

@@ -137,7 +137,15 @@ FROM ({MESSAGES_SQL}) p
 WHERE p.payload IS NULL OR NOT {IS_OBJECT}
 """
 
+TEXT_LOSSES_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, kafka_timestamp) AS window_start, time_bucket(INTERVAL 1 HOUR, kafka_timestamp) + INTERVAL 1 HOUR AS window_end,
+       wikipedia, page, count(*) AS edits, CAST(sum(delta) AS BIGINT) AS delta_sum
+FROM ({UNIQUE_BRONZE_SQL}) b WHERE wikipedia IS NOT NULL AND page IS NOT NULL AND delta IS NOT NULL
+GROUP BY ALL HAVING sum(delta) <= -500
+"""
+
 REFERENCE_SQL = {
+    "edits_text_losses": TEXT_LOSSES_SQL,
     "edits_bronze": BRONZE_SQL,
     "edits_silver": SILVER_SQL,
     "edits_gold": COUNTRY_TOTALS_SQL,

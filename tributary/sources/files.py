@@ -79,6 +79,19 @@ def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.json(path).schema
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files as a stream: a single file, or a folder that may hold any number of files.
+
+    ``files_per_batch`` bounds how much of a backlog one micro-batch takes.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = path.rstrip("/")
+    # As a pattern, a path may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write Parquet; with ``partition_by`` rows are first rebalanced on those columns.
 

@@ -32,6 +32,9 @@ from tributary.session import unique_name
 from tributary.sources.tables import create_table, quote_name
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# The state store that supports timers.
+TIMER_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State partitions for aggregations whose number of keys stays small as data grows.
 FEW_KEYS_STATE_PARTITIONS = 4
 
@@ -60,16 +63,17 @@ class StreamRunner:
             q.stop()
 
     @contextmanager
-    def _state_partitions(self, partitions: int | None) -> Iterator[None]:
-        if partitions is None:
-            yield
-            return
-        previous = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    def _settings(self, partitions: int | None = None, state_store: str | None = None) -> Iterator[None]:
+        """Session settings that a query takes into its checkpoint when it starts."""
+        wanted = {SHUFFLE_PARTITIONS: partitions and str(partitions), STATE_STORE: state_store}
+        before = {k: self.spark.conf.get(k) for k, v in wanted.items() if v}
+        for key in before:
+            self.spark.conf.set(key, wanted[key])
         try:
             yield
         finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, previous)
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
 
     def _finish(self, query: StreamingQuery) -> StreamingQuery:
         self.started.append(query)
@@ -91,10 +95,14 @@ class StreamRunner:
         output_mode: str = "append",
         name: str = "stream",
         state_partitions: int | None = None,
+        state_store: str | None = None,
     ) -> StreamingQuery:
-        """Append the stream's rows to a folder until the current backlog is processed."""
+        """Append the stream's rows to a folder until the current backlog is processed.
+
+        Queries with timers or state of their own need ``state_store=TIMER_STORE``.
+        """
         writer = self._writer(stream, checkpoint, output_mode, name).format(fmt)
-        with self._state_partitions(state_partitions):
+        with self._settings(state_partitions, state_store):
             query = writer.start(path)
         return self._finish(query)
 
@@ -116,7 +124,7 @@ class StreamRunner:
     ) -> StreamingQuery:
         """Hand every micro-batch to ``batch_fn`` until the current backlog is processed."""
         writer = self._writer(stream, checkpoint, output_mode, name).foreachBatch(batch_fn)
-        with self._state_partitions(state_partitions):
+        with self._settings(state_partitions):
             query = writer.start()
         return self._finish(query)
 

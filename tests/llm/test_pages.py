@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tributary.llm.html_text import main_text, with_main_text
-from tributary.llm.warc import derivatives, digest, read_head, warc_record, with_derivatives
+from tributary.llm.warc import derivatives, digest, page_text, read_head, warc_record, with_derivatives
 
 # Made-up pages.
 PROSE = "The ferry to the island leaves at nine, and it is the only one that takes bicycles on the upper deck in winter."
@@ -58,6 +58,37 @@ def test_articles_among_comments_and_lone_forms_stay_out():
     assert main_text("<form><label>Mail</label><input></form>") == ""
 
 
+# Made-up prose in languages without listed stop words.
+FOREIGN = [
+    "Паром на остров отправляется в девять часов утра, и зимой только он берёт велосипеды на верхнюю палубу.",
+    "Prom na wyspę odpływa o dziewiątej rano i tylko on zimą zabiera rowery na górny pokład, jeśli jest miejsce.",
+    "开往岛上的渡轮九点出发，冬天只有它允许把自行车放在上层甲板。请提前到达码头。",
+    "島へ向かうフェリーは九時に出発し、冬に自転車を載せられるのはこの便だけです。",
+]
+
+
+@pytest.mark.parametrize("prose", FOREIGN)
+@pytest.mark.parametrize("notice", ["", f"<p>{PROSE[:80]}</p>"])
+def test_prose_of_any_language_is_text(prose, notice):
+    page = f"<div><a href=1>Menu</a> <a href=2>News</a></div><div><p>{prose}</p><p>{prose}</p></div><div>tags news sport weather ferry island bicycles winter deck harbour prices</div>{notice}"
+    assert main_text(page).startswith(f"{prose}\n{prose}") and "weather" not in main_text(page)
+
+
+@pytest.mark.parametrize("page", [
+    '<article><section aria-label="The hidden costs"><p>{}</p></section></article>',
+    '<article><div data-hidden="false" data-id="comments"><p>{}</p></div></article>',
+    "<div><p class=share>Share<div>{}</div></div>",
+    "<p class=breadcrumbs>Home<article><p>{}</p></article>",
+    '<div class="page has-comments"><article><p>{}</p></article></div>',
+    '<div class="no-ads"><article><p>{}</p></article></div>',
+    '<div class="comments-open"><p>{}</p></div>',
+    "<div><a name=x>{}</a></div>",
+    "<div><p>{}</p><p><a href=1><b><i><u><s><em>More stories that you may like to read today on this site</em></s></u></i></b></a></p></div>",
+])
+def test_markup_that_only_looks_like_furniture(page):
+    assert main_text(page.format(PROSE)) == PROSE
+
+
 @pytest.mark.parametrize("html", [None, "", "<p", "<script>never closed", "<!-- never closed", "<nav><a>x</a></nav>"])
 def test_damaged_and_empty_pages_give_no_text(html):
     assert main_text(html) == ""
@@ -127,6 +158,21 @@ def test_encoded_payloads_are_read_and_keep_their_digests(headers, payload):
     assert metadata["payload_digest"] == digest(payload)
 
 
+@pytest.mark.parametrize("charset", ["utf8mb4", "none", "undefined", "idna", "hex", "rot13", "x-unknown", "", "UTF-8, utf-8", "punycode"])
+def test_any_charset_name_can_be_read(charset):
+    source = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>"}
+    page = f"<article><p>{PROSE} Café.</p></article>"
+    for data in (page.encode(), b""):
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={charset}\r\n\r\n".encode()
+        text = read_head(derivatives(warc_record(source, head + data))[1]["record"])[2].decode().strip()
+        assert text == (f"{PROSE} Café." if data else "")
+
+
+@pytest.mark.parametrize(("meta", "encoding"), [('<meta charset="windows-1251">', "cp1251"), ("<meta http-equiv=Content-Type content='text/html; charset=koi8-r'>", "koi8-r"), ("", "utf-8-sig"), ("", "utf-16")])
+def test_a_page_names_its_own_charset(meta, encoding):
+    assert FOREIGN[0] in page_text(f"<html><head>{meta}</head><p>{FOREIGN[0]}</p>".encode(encoding), "text/html")
+
+
 def test_other_records_give_nothing(spark):
     rows = [(1, response(b"<p>hi</p>"), "x"), (2, response(b"", **{"WARC-Type": "request"}), "x"), (3, None, "x"), (4, b"\xff\x00", "x"), (5, response(b""), "x")]
     out = with_derivatives(spark.createDataFrame(rows, "page_id int, record binary, refers_to string")).collect()

@@ -43,6 +43,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that the next of their kind ends.
 CLOSED_BY_NEXT = frozenset("p li td th tr dt dd option".split())
 
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header hgroup hr main menu nav ol p pre search section table ul".split()) | HEADINGS
+
 #: What an element's surroundings say about its text, from article text up to what never belongs to it.
 TEXT, WRAPPED, NAMED, FIRM = range(4)
 
@@ -56,7 +59,9 @@ _LAYOUT = r"banner|sidebar|menu|menubar|nav|navbar|navigation|footer|masthead|wi
 _NAMED = re.compile(rf"(?:^|[\s_-])(?:{_NAMES})(?:$|[\s_-])|(?:^|\s)(?:{_LAYOUT})(?:$|\s)", re.IGNORECASE)
 _WRAPPER = re.compile(rf"(?:^|[\s_-])(?:{_LAYOUT})(?:$|[\s_-])", re.IGNORECASE)
 _HEADER = re.compile(r"(?:^|(?<=[\s_-]))header(?=$|[\s_-])", re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|$)""", re.IGNORECASE)
+#: Names that say how a wrapper looks or what it has, such as "has-comments", "no-ads" or "comments-open".
+_STATE = re.compile(r"(?:has|have|no|with|without|show|hide|is)[-_].+|.+[-_](?:open|opened|closed|enabled|disabled|active)", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""", re.DOTALL)
 
 #: Share of a block's characters in links from which it is a list of links.
@@ -65,6 +70,11 @@ LINKED = 0.5
 SHORT = 70
 #: Share of stop words of running prose.
 PROSE = 0.2
+#: Ends of sentences in many scripts, and the characters that at most lie between two in prose.
+_SENTENCE = re.compile(r"[.!?…։؟।॥።](?=[\s\"'»”’)\]]|$)|[。！？]")
+SENTENCE = 400
+#: Characters of scripts that write a word with one or two of them.
+_DENSE = re.compile(r"[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]")
 
 
 @dataclass
@@ -81,13 +91,16 @@ class _Open:
     name: str
     mark: int
     article: bool
+    link: bool = False
 
 
 def _name_mark(names: str, in_article: bool) -> int:
     """What the names of an element say about it; an article's own header is text."""
     if in_article:
         names = _HEADER.sub("", names)
-    return NAMED if _NAMED.search(names) else WRAPPED if _WRAPPER.search(names) else TEXT
+    if _NAMED.search(" ".join(n for n in names.split() if not _STATE.fullmatch(n))):
+        return NAMED
+    return WRAPPED if _WRAPPER.search(names) or _NAMED.search(names) else TEXT
 
 
 @dataclass
@@ -107,9 +120,13 @@ class _Page:
     def start(self, name: str, attributes: str) -> None:
         if name in CLOSED_BY_NEXT and self.open and self.open[-1].name == name:
             self.open.pop()
+        if name in ENDS_PARAGRAPH:
+            self.end_paragraph()
         if self.open and self.open[-1].name == "head":  # all that may stand in a head is hidden or void and never comes here
             self.open.pop()
-        found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
+        found: dict[str, str] = {}
+        for m in _ATTRIBUTE.finditer(attributes or ""):
+            found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
         above = self.open[-1] if self.open else _Open("", TEXT, False)
         role = found.get("role", "").lower()
         main = name == "main" or role == "main"
@@ -122,7 +139,16 @@ class _Page:
         else:
             own = _name_mark(" ".join(found[k] for k in ("class", "id", "role") if k in found), above.article)
             own = max(own, WRAPPED) if name == "form" else own
-        self.open.append(_Open(name, max(inherited, own), above.article or opens))
+        self.open.append(_Open(name, max(inherited, own), above.article or opens, above.link or (name == "a" and "href" in found)))
+
+    def end_paragraph(self) -> None:
+        """Close an open paragraph, and what is open inside it, before an element that can't stand in one."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i].name == "p":
+                del self.open[i:]
+                return
+            if self.open[i].name not in INLINE:
+                return
 
     def end(self, name: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -136,7 +162,7 @@ def page_blocks(html: str) -> list[Block]:
     page, at, unended = _Page(), 0, set()
     while tag := _MARKUP.search(html, at):
         if tag.start() > at:
-            page.parts.append((unescape(html[at : tag.start()]), any(x.name == "a" for x in page.open[-4:])))
+            page.parts.append((unescape(html[at : tag.start()]), bool(page.open) and page.open[-1].link))
         at = tag.end()
         if not tag[2]:
             continue
@@ -165,18 +191,47 @@ def page_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
-def _first_pass(block: Block) -> bool | None:
-    """True for article text, False for boilerplate, None where the block gives no clue."""
+def _weight(text: str) -> int:
+    """The text's length in characters of an alphabet."""
+    return len(text) if text.isascii() else len(text) + 2 * len(_DENSE.findall(text))
+
+
+def _stop_words(text: str) -> bool:
+    """Whether the text has as many stop words as prose in one of their languages."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE * len(words)
+
+
+def _sentences(text: str) -> bool:
+    """Whether the text ends its sentences as prose of any language does."""
+    return len(_SENTENCE.findall(text)) * SENTENCE >= len(text)
+
+
+def _first_pass(block: Block, known: bool = True) -> bool | None:
+    """True for article text, False for boilerplate, None where the block gives no clue.
+
+    ``known`` tells whether the page is in a language whose stop words are listed.
+    """
     if block.mark:
         return False
     if block.article:
         return True
     if block.linked >= LINKED:
         return False
-    if len(block.text) <= SHORT:
+    if _weight(block.text) <= SHORT:
         return None
-    words = block.text.lower().split()
-    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE * len(words)
+    return _stop_words(block.text) if known else _sentences(block.text)
+
+
+def _known_language(blocks: list[Block]) -> bool:
+    """Whether most of the page's running text has the stop words of a listed language."""
+    sizes = {True: 0, False: 0}
+    for block in blocks:
+        if not block.mark and block.linked < LINKED and _weight(block.text) > SHORT:
+            stops = _stop_words(block.text)
+            if stops or _sentences(block.text):
+                sizes[stops] += _weight(block.text)
+    return sizes[True] >= sizes[False]
 
 
 def main_text(html: str | None) -> str:
@@ -190,13 +245,15 @@ def main_text(html: str | None) -> str:
     if text or all(b.mark != WRAPPED for b in blocks):
         return text
     lifted = [replace(b, mark=TEXT) if b.mark == WRAPPED else b for b in blocks]
-    return _chosen(lifted) if any(len(b.text) > SHORT and _first_pass(b) for b in lifted) else ""
+    known = _known_language(lifted)
+    return _chosen(lifted) if any(_weight(b.text) > SHORT and _first_pass(b, known) for b in lifted) else ""
 
 
 def _chosen(blocks: list[Block]) -> str:
     if any(b.article and not b.mark for b in blocks):
         blocks = [b for b in blocks if b.article]
-    labels = [_first_pass(b) for b in blocks]
+    known = _known_language(blocks)
+    labels = [_first_pass(b, known) for b in blocks]
     if not any(x is not None for x in labels):
         return "\n".join(b.text for b in blocks)
     return "\n".join(b.text for b, kept in zip(blocks, _second_pass(labels, [b.heading for b in blocks])) if kept)

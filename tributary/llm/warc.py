@@ -8,6 +8,7 @@ its own, so a repeated task writes the same records.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import uuid
@@ -23,6 +24,13 @@ from tributary.llm.html_text import main_text
 _FIELDS = "record_type string, record_id string, refers_to string, target_uri string, payload_digest string, block_digest string, record binary"
 
 
+#: Where a page names its own charset, and how far into the page that counts.
+_META = re.compile(rb"<meta[^>]{0,200}?charset\s*=\s*[\"']?\s*([a-z0-9_.:-]+)", re.IGNORECASE)
+META_BYTES = 4096
+#: Text codecs of Python in which no page is written.
+NO_CHARSETS = frozenset("idna punycode raw-unicode-escape undefined unicode-escape".split())
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -46,13 +54,22 @@ def read_head(data: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, headers, rest
 
 
-def _charset(content_type: str) -> str:
-    name = content_type.lower().partition("charset=")[2].split(";")[0].strip(" \"'") or "utf-8"
-    try:
-        b"".decode(name)
-    except LookupError:
-        return "utf-8"
-    return name
+def page_text(data: bytes, content_type: str) -> str:
+    """The page decoded by its byte order mark, else by the charset of the HTTP header, else by that of its own ``<meta>``.
+
+    Names that are unknown or no text encoding are passed over, and UTF-8 comes last, so every page can be read.
+    """
+    marks = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+    stated = content_type.lower().partition("charset=")[2].split(";")[0].split(",")[0].strip(" \"'")
+    own = _META.search(data, 0, META_BYTES)
+    names = [n for mark, n in marks.items() if data.startswith(mark)] + [stated, own[1].decode("ascii").lower() if own else ""]
+    for name in filter(None, names):
+        try:
+            if codecs.lookup(name).name not in NO_CHARSETS:
+                return data.decode(name, "replace")
+        except (LookupError, ValueError):
+            continue
+    return data.decode("utf-8", "replace")
 
 
 def _unchunked(data: bytes) -> bytes:
@@ -133,7 +150,7 @@ def derivatives(response: bytes | None) -> list[dict]:
         "status": status, "source-block-digest": source.get("warc-block-digest") or digest(block), "source-payload-digest": payload_digest,
         "payload-length": str(len(payload)), **{f"source-{k}": v for k, v in source.items()}, **{f"http-{k}": v for k, v in http.items()},
     }
-    text = main_text(content(payload, http).decode(_charset(http.get("content-type", "")), "replace"))
+    text = main_text(page_text(content(payload, http), http.get("content-type", "")))
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts.items()).encode()),
         "conversion": ("text/plain; charset=utf-8", text.encode("utf-8", "replace")),

@@ -89,3 +89,15 @@ def test_an_ingest_called_again_by_name_goes_on_where_it_stopped(spark, scratch)
     spark.sql(f"CREATE TABLE landing_again.other (No int) USING parquet LOCATION '{scratch}/other'")
     with pytest.raises(ValueError, match="was not filled by an ingest"):
         landing.new_target(spark, "landing_again.other")
+
+
+def test_every_run_is_logged_with_what_it_loaded(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS landing_log LOCATION '{scratch}/landing_log.db'")
+    landing_dir = scratch + "/landing"
+    for rows in (_rows(0, 3, "view") + [(Decimal(9), None, None, None)], [], _rows(20, 2, "")):
+        if rows:
+            _delivery(spark, rows, landing_dir)
+        log = landing.ingest_logged(spark, landing_dir, landing.new_target(spark, "landing_log.events"), "landing_log.runs")
+    day = lambda hour: datetime.datetime(2026, 3, 1, hour)
+    assert spark_rows(log) == rows_of([(1, 4, 1, 1, 1, day(0), day(2)), (2, 0, 0, 0, 0, None, None), (3, 2, 0, 0, 0, day(0), day(1))])
+    assert spark.table("landing_log.events").count() == 6

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from tributary.plans.edits.jobs import EDIT_SCHEMA
+from tributary.plans.edits.jobs import EDIT_SCHEMA, GEOCODING
 
 PAYLOAD = "p.payload"
 IS_OBJECT = f"(CASE WHEN json_valid({PAYLOAD}) THEN json_type({PAYLOAD}) = 'OBJECT' ELSE false END)"
@@ -144,7 +144,21 @@ FROM ({UNIQUE_BRONZE_SQL}) b WHERE wikipedia IS NOT NULL AND page IS NOT NULL AN
 GROUP BY ALL HAVING sum(delta) <= -500
 """
 
+_DECLARED = ", ".join([f"'{f.name}'" for f in EDIT_SCHEMA] + [f"'geocoding.{f.name}'" for f in GEOCODING])
+PAYLOAD_FIELDS_SQL = f"""
+WITH fields AS (
+  SELECT DISTINCT n, kafka_timestamp, replace(regexp_replace(fullkey[3:], '\\[[0-9]+\\]', '[]', 'g'), '"', '') AS path,
+         CASE t.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                     WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM (SELECT row_number() OVER () AS n, p.kafka_timestamp, p.payload FROM ({MESSAGES_SQL}) p WHERE {IS_OBJECT}) m, json_tree(m.payload) t
+  WHERE fullkey <> '$'
+)
+SELECT path, json_type, path IN ({_DECLARED}) AS declared, count(*) AS messages, min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
+FROM fields GROUP BY path, json_type
+"""
+
 REFERENCE_SQL = {
+    "edits_payload_fields": PAYLOAD_FIELDS_SQL,
     "edits_text_losses": TEXT_LOSSES_SQL,
     "edits_bronze": BRONZE_SQL,
     "edits_silver": SILVER_SQL,

@@ -30,6 +30,12 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
+LOG_SCHEMA = T.StructType(
+    [T.StructField("run", T.IntegerType())]
+    + [T.StructField(c, T.LongType()) for c in ("loaded", "null_num", "null_time", "null_name")]
+    + [T.StructField(c, T.TimestampType()) for c in ("earliest", "latest")]
+)
+
 # Table property that names the progress record.
 PROGRESS = "ingest.checkpoint"
 
@@ -80,6 +86,32 @@ def ingest(spark: SparkSession, landing_dir: str, target: IngestTarget, schema:
     return spark.table(target.table)
 
 
+def ingest_logged(spark: SparkSession, landing_dir: str, target: IngestTarget, log_table: str, schema: T.StructType = LANDING_SCHEMA) -> DataFrame:
+    """:func:`ingest`, and one more row in ``log_table``: what this run loaded, its gaps and its time span.
+
+    The figures are taken while the rows are written, so nothing is read again.  A run that fails logs
+    the batches that it finished; the next run repeats the others and counts them then.
+    """
+    tables.create_table(spark, log_table, LOG_SCHEMA, new_dir(spark, log_table.replace(".", "-")))
+    tables.create_table(spark, target.table, schema, target.location)
+    tables.set_table_property(spark, target.table, PROGRESS, target.checkpoint)
+    missing = [F.count_if(F.col(c).isNull()).alias(f"null_{c.lower()}") for c in ("Num", "Time", "Name")]
+    watched = landing_stream(spark, landing_dir, schema).observe("load", F.count(F.lit(1)).alias("loaded"), *missing, F.unix_micros(F.min("Time")).alias("earliest"), F.unix_micros(F.max("Time")).alias("latest"))
+    with StreamRunner(spark) as runner:
+        try:
+            runner.drain_to_table(watched, target.table, target.checkpoint, "ingest")
+        finally:
+            batches = [p.observedMetrics["load"] for q in runner.started for p in q.recentProgress if "load" in p.observedMetrics]
+            run = (spark.table(log_table).agg(F.max("run")).first()[0] or 0) + 1
+            counts = [sum(b[c] for b in batches) for c in LOG_SCHEMA.names[1:5]]
+            span = [pick((b[c] for b in batches if b[c] is not None), default=None) for pick, c in ((min, "earliest"), (max, "latest"))]
+            row = spark.createDataFrame([(run, *counts, *span)], ", ".join(["run int", *(f"{c} long" for c in LOG_SCHEMA.names[1:])]))
+            times = {c: F.timestamp_micros(c) for c in ("earliest", "latest")}
+            row.withColumns(times).coalesce(1).write.insertInto(log_table)
+    spark.catalog.refreshTable(target.table)
+    return spark.table(log_table)
+
+
 def reconcile(spark: SparkSession, landing_dir: str, table: str, schema: T.StructType = LANDING_SCHEMA) -> DataFrame:
     """One row: rows in all landing files (batch read) and rows in the target table."""
     source_rows = spark.read.schema(schema).parquet(landing_dir).count()

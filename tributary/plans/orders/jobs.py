@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.operators.joins import materialize
 from tributary.session import new_dir, table_path
 from tributary.sources import tables
 
@@ -45,6 +48,31 @@ def returns_by_customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return totals.withColumn("returned_share", F.try_divide("returned", "revenue"))
 
 
+def lay_out_by_two(spark: SparkSession, table: str, first: str, second: str, files: int = 64) -> DataFrame:
+    """Rewrite a table under its name into at most ``files`` files, so that lookups by either column skip most of them.
+
+    The rows are cut into stripes by ``first``, and each stripe into files by ``second``, up in one stripe and down
+    in the next.  Each file thus covers a small range of both columns, also where it reaches into the next stripe.
+    Values that many rows share are spread over several files; the rows themselves don't change.
+    """
+    rows = spark.table(table)
+    # Equal rows are told apart by where they lie, which a repeated task finds unchanged.
+    placed = rows.withColumn("__tie", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    stripe = F.spark_partition_id()
+    striped = materialize(placed.repartitionByRange(max(1, math.isqrt(files)), first, second, "__tie").withColumn("__stripe", stripe))
+    up = F.col("__stripe") % 2 == 0
+    order = ["__stripe", F.asc(F.when(up, F.col(second))), F.desc(F.when(~up, F.col(second))), "__tie"]
+    laid = striped.repartitionByRange(files, *order).sortWithinPartitions(*order).select(rows.columns)
+    return tables.save_table(laid, table, new_dir(spark, table.replace(".", "-")))
+
+
+def with_file_number(stored: DataFrame) -> DataFrame:
+    """Rows of a stored table with ``file_no``, the number of the file that holds each, from 1."""
+    rows = stored.select("*", F.col("_metadata.file_path").alias("__file"))
+    files = rows.select("__file").distinct().withColumn("file_no", F.row_number().over(Window.orderBy("__file")))
+    return rows.join(files, "__file").drop("__file")
+
+
 def customer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned revenue per customer, from orders and lines saved by order."""
     return returns_by_customer(*save_by_order(spark, data_dir))

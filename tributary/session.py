@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,16 @@ def unique_name(label: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of a table stored as ``<data_dir>/<table>.parquet``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, wanted: dict[str, str | None]) -> Iterator[None]:
+    """Session settings that hold while this is open, then return to what they were; None leaves one as it is."""
+    before = {k: spark.conf.get(k) for k, v in wanted.items() if v is not None}
+    for key in before:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -22,17 +22,19 @@ partitions, which should follow the volume of the state.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tributary.session import unique_name
+from tributary.session import session_settings, unique_name
 from tributary.sources.tables import create_table, quote_name
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Number of batches whose metrics a query keeps.
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 # The state store that supports timers.
 TIMER_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State partitions for aggregations whose number of keys stays small as data grows.
@@ -62,18 +64,9 @@ class StreamRunner:
         for q in self.active():
             q.stop()
 
-    @contextmanager
-    def _settings(self, partitions: int | None = None, state_store: str | None = None) -> Iterator[None]:
-        """Session settings that a query takes into its checkpoint when it starts."""
-        wanted = {SHUFFLE_PARTITIONS: partitions and str(partitions), STATE_STORE: state_store}
-        before = {k: self.spark.conf.get(k) for k, v in wanted.items() if v}
-        for key in before:
-            self.spark.conf.set(key, wanted[key])
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                self.spark.conf.set(key, value)
+    def _settings(self, partitions: int | None = None, state_store: str | None = None) -> AbstractContextManager[None]:
+        """Settings that a query takes into its checkpoint, or keeps, when it starts."""
+        return session_settings(self.spark, {SHUFFLE_PARTITIONS: partitions and str(partitions), STATE_STORE: state_store, PROGRESS_KEPT: "100000"})
 
     def _finish(self, query: StreamingQuery) -> StreamingQuery:
         self.started.append(query)
@@ -111,7 +104,9 @@ class StreamRunner:
     ) -> StreamingQuery:
         """Append the stream's rows to a named table (created if missing) until the backlog is processed."""
         writer = self._writer(stream, checkpoint, "append", name)
-        return self._finish(writer.toTable(table))
+        with self._settings():
+            query = writer.toTable(table)
+        return self._finish(query)
 
     def drain_each_batch(
         self,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from tests.helpers import duck_result, duck, spark_rows
 from tributary.plans.pages import jobs, sql
+from tributary.sources.files import parquet_stream
 
 COLUMNS = "change_id bigint, page_id bigint, kind string, title string, digest string, user string, changed_at timestamp"
 
@@ -36,3 +39,22 @@ def test_history_and_reverts_of_one_page(spark):
 def test_empty_log(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert jobs.title_periods(none).collect() == jobs.text_reverts(none).collect() == []
+
+
+def test_mirror_over_restarts_keeps_deleted_pages_away(spark, scratch):
+    # Made-up changes: page 1 is deleted and an old change arrives late; page 2 comes back; page 3 is changed again.
+    at = datetime.datetime(2026, 3, 1)
+    rows = lambda *changes: [(c, p, kind, f"t{c}", None, "u", at) for c, p, kind in changes]
+    schema = "change_id long, page_id long, kind string, title string, digest string, user string, changed_at timestamp"
+    batches = [
+        (rows((1, 1, "create"), (2, 2, "create"), (3, 3, "create"), (3, 3, "create")), {(1, 1), (2, 2), (3, 3)}),
+        (rows((6, 1, "delete"), (5, 2, "delete"), (7, 9, "delete")), {(3, 3)}),
+        (rows((4, 1, "edit"), (8, 2, "restore"), (9, 3, None)), {(2, 8), (3, 9)}),
+        ([], {(2, 8), (3, 9)}),
+    ]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS mirror_test LOCATION '{scratch}/mirror_test.db'")
+    for changes, want in batches:
+        if changes:
+            spark.createDataFrame(changes, schema).repartition(2).write.mode("append").parquet(f"{scratch}/changes")
+        found = jobs.mirror_pages(parquet_stream(spark, f"{scratch}/changes", schema, 1), "mirror_test.pages", f"{scratch}/mirror", buckets=2)
+        assert sorted((r.page_id, r.change_id) for r in found.collect()) == sorted(want)

@@ -9,12 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.operators.joins import materialize
+from tributary.operators.merge import merge_into_table
 from tributary.operators.ordering import ORDER_SPAN, with_previous, with_running_count
-from tributary.session import table_path
+from tributary.session import new_dir, table_path
+from tributary.sources import tables
+from tributary.sources.files import parquet_stream
+from tributary.streaming.run import StreamRunner
 
 DELETION = "delete"
+# Partition column of the table of present pages.
+BUCKET = "bucket"
 
 
 def title_periods(changes: DataFrame, span: int = ORDER_SPAN) -> DataFrame:
@@ -71,6 +78,32 @@ def text_reverts(changes: DataFrame, span: int = ORDER_SPAN) -> DataFrame:
     )
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change of each page with the largest ``change_id``; ``deleted`` tells whether it took the page away."""
+    latest = F.max(F.struct("change_id", "title", "digest", "user", "changed_at", F.col("kind").eqNullSafe(DELETION).alias("deleted")))
+    return changes.groupBy("page_id").agg(latest.alias("last")).select("page_id", "last.title", "last.digest", "last.user", "last.changed_at", "last.change_id", "last.deleted")
+
+
+def mirror_pages(changes: DataFrame, table: str, root: str, buckets: int = 16) -> DataFrame:
+    """Bring the table of present pages up to date with a stream of changes, batch by batch.
+
+    The stream remembers the last change of every page, deleted ones too, so an old change that comes late can't bring
+    a page back.  Each batch merges the pages that changed into the table; repeating one changes nothing.
+    The table is partitioned by a hash of the page, and only partitions with changed pages are written.
+    """
+    spark, latest = changes.sparkSession, latest_changes(changes)
+    bucket = F.pmod(F.xxhash64("page_id"), F.lit(buckets)).cast("int").alias(BUCKET)
+    pages = latest.drop("deleted")
+    tables.create_table(spark, table, T.StructType([*pages.schema.fields, T.StructField(BUCKET, T.IntegerType())]), f"{root}/empty", [BUCKET])
+    with StreamRunner(spark) as runner:
+        runner.drain_each_batch(
+            latest.select("*", bucket), lambda batch, _: merge_into_table(batch.sparkSession, table, batch, ["page_id"], delete_flag="deleted"),
+            f"{root}/checkpoint", "update", "pages",
+        )
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(pages.columns)
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "page_changes"))
 
@@ -83,3 +116,13 @@ def page_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that restored an earlier text of its page."""
     return text_reverts(_changes(spark, data_dir))
+
+
+def page_mirror(spark: SparkSession, data_dir: str, database: str = "wiki") -> DataFrame:
+    """The wiki's present pages, kept in step with the stream of page changes."""
+    if not spark.catalog.databaseExists(database):
+        tables.create_database(spark, database, new_dir(spark, f"{database}.db"))
+    table = f"{database}.present_pages"
+    spark.sql(f"DROP TABLE IF EXISTS {tables.quote_name(table)}")
+    path = table_path(data_dir, "page_changes")
+    return mirror_pages(parquet_stream(spark, path, spark.read.parquet(path).schema), table, new_dir(spark, "present-pages"))

@@ -34,4 +34,9 @@ WITH revisions AS (
 SELECT change_id, page_id, "user", changed_at, restored_change_id, undone_changes FROM matched WHERE undone_changes > 0
 """
 
-REFERENCE_SQL = {"page_history": TITLE_PERIODS_SQL, "page_reverts": TEXT_REVERTS_SQL}
+PRESENT_PAGES_SQL = """
+SELECT page_id, title, digest, "user", changed_at, change_id FROM page_changes
+WHERE true QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY change_id DESC) = 1 AND kind IS DISTINCT FROM 'delete'
+"""
+
+REFERENCE_SQL = {"page_mirror": PRESENT_PAGES_SQL, "page_history": TITLE_PERIODS_SQL, "page_reverts": TEXT_REVERTS_SQL}

@@ -15,9 +15,13 @@ import sys
 from tributary.plans.activity import jobs as activity
 from tributary.plans.catalog import jobs as catalog
 from tributary.plans.edits import jobs as edits
+from tributary.plans.events import jobs as events
 from tributary.plans.feed import jobs as feed
 from tributary.plans.menu import jobs as menu
+from tributary.plans.orders import jobs as orders
+from tributary.plans.pages import jobs as pages
 from tributary.plans.retail import jobs as retail
+from tributary.plans.warehouse import jobs as warehouse
 
 # Jobs that read their inputs from a folder of Parquet tables.
 TABLE_FOLDER_JOBS = {
@@ -28,15 +32,19 @@ TABLE_FOLDER_JOBS = {
         catalog.group_limit,
         retail.retail_customer_correction, retail.country_revenue, retail.customer_revenue_top,
         retail.invoice_totals, retail.monthly_country_revenue, retail.count_rows, retail.invoice_cancellations,
+        retail.customer_rfm_scores, retail.products_bought_together,
         menu.star_tables_load, menu.star_wide_table, menu.grade_order_counts, menu.order_line_counts,
         menu.user_payment_totals, menu.discount_mart, menu.user_discount, menu.menu_popularity,
         menu.category_grade_revenue, menu.star_orphan_orders, menu.table_scan, menu.describe_schema,
-        menu.insert_select,
+        menu.insert_select, menu.order_payment_audit,
         edits.edits_bronze, edits.edits_silver, edits.edits_gold, edits.edits_malformed_messages,
         edits.edits_robot_share, edits.edits_hourly_by_wiki, edits.edits_top_pages, edits.anonymous_edits_hourly, edits.edits_unique_messages,
-        edits.edits_delivery_delay,
+        edits.edits_delivery_delay, edits.edits_text_losses, edits.edits_payload_fields,
+        pages.page_history, pages.page_reverts, pages.page_mirror,
         activity.activity_late_readings, activity.activity_user_counts, activity.activity_sessions,
-        feed.publish_events,
+        feed.publish_events, feed.feed_edit_pages,
+        events.active_users, events.user_silence_alerts, events.purchases_after_errors,
+        orders.customer_returns, warehouse.customer_identity_groups,
     ]
 }
 

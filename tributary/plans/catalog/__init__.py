@@ -1,47 +1 @@
 """Product catalogue: read CSV exports, type them, validate them and report on brands."""
-
-from tributary.plans.catalog.jobs import (
-    PRODUCT_COLUMNS,
-    PRODUCT_SCHEMA,
-    brand_counts,
-    csv_header_read,
-    csv_infer_schema,
-    csv_raw_read,
-    doubled_price,
-    group_limit,
-    infer_text_types,
-    invalid_product_values,
-    limit_rows,
-    product_brand_report,
-    product_brand_top10,
-    product_catalog_to_parquet,
-    product_invalid_rows,
-    product_projection,
-    products_above_price,
-    take_rows,
-    temp_view_sql,
-    type_products,
-)
-
-__all__ = [
-    "PRODUCT_COLUMNS",
-    "PRODUCT_SCHEMA",
-    "brand_counts",
-    "csv_header_read",
-    "csv_infer_schema",
-    "csv_raw_read",
-    "doubled_price",
-    "group_limit",
-    "infer_text_types",
-    "invalid_product_values",
-    "limit_rows",
-    "product_brand_report",
-    "product_brand_top10",
-    "product_catalog_to_parquet",
-    "product_invalid_rows",
-    "product_projection",
-    "products_above_price",
-    "take_rows",
-    "temp_view_sql",
-    "type_products",
-]

@@ -68,6 +68,14 @@ def test_edits_around_the_threshold_equal_all_pairs(spark):
     assert found(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(6)) == brute_force(texts)
 
 
+def test_texts_on_one_template_equal_all_pairs(spark):
+    draw = random.Random(8)  # made-up texts: one long template with endings of many lengths, so that few link
+    template = " ".join(f"t{i}" for i in range(100))
+    texts = {i: template + "".join(f" own{i}x{k}" for k in range(draw.randrange(0, 40))) for i in range(250)}
+    texts |= {i: " ".join(template.split()[: draw.randrange(60, 100)]) + f" end{i}" for i in range(300, 360)}
+    assert found(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)) == brute_force(texts)
+
+
 def test_many_copies_clashing_columns_and_missing_ids(spark):
     rows = [(i, "the same ten words again and again in this text", i, "x") for i in range(500, 0, -1)] + [(None, "the same ten words again and again in this text", 0, "x"), (7000, None, 0, None)] * 2
     out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, set_id int, component string")).collect()

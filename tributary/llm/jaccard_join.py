@@ -10,8 +10,9 @@ Two texts link when the Jaccard similarity of their shingle sets reaches a thres
    first few.  Each such shingle pairs its sets with the one most typical of them, so a group of
    thousands of near copies gives thousands of pairs, not millions.
 4. Pairs are compared fragment by fragment, and the overlaps are summed per pair.
-5. Only sets that are not yet connected need comparing beyond that, and few pairs can pass the
-   bound on their overlap.  No link between two components is lost.
+5. Only sets that are not yet connected need comparing beyond that.  Of two linked sets, the
+   smaller one shares nearly all of itself, so texts that have a long template in common but
+   differ in the rest are never paired with each other.  No link between two components is lost.
 
 Shingles travel packed in binary columns, which keeps the shuffles near eight bytes a shingle.
 A shingle common in one task's input is settled there, so no fragment collects its owners.
@@ -39,6 +40,8 @@ COMMON = 32
 RANK_BITS = 5
 #: Fragments in which a pair is compared.
 SEGMENTS = 8
+#: Bytes of text whose shingles are counted, or put together, as one group; it bounds a group's memory.
+GROUP_BYTES = 64 << 20
 
 _PACKED = "key long, sets binary, sizes binary, counts binary, grams binary, common binary"
 _ARROW = pa.schema([("key", pa.int64()), *((n, pa.binary()) for n in ("sets", "sizes", "counts", "grams", "common"))])
@@ -85,7 +88,8 @@ def shared_shingles(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
     ``n`` is the set's size; ``grams`` has the shingles that other sets hold too, as places in
     the global order (rarest first), sorted.  Sets with too few of them are left out.
     """
-    width = shuffle_width(texts)
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    width = max(shuffle_width(texts), -(-size // GROUP_BYTES))
     dealt = texts.mapInArrow(partial(_into_fragments, words=words, fragments=2 * width), _PACKED)
     counted = dealt.groupBy("key").applyInArrow(lambda key, rows: _count_fragment(key, rows, width), _PACKED)
     return counted.groupBy("key").applyInArrow(lambda rows: _gather_sets(rows, percent), "set_id long, n int, grams array<long>")
@@ -233,12 +237,17 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     grouped = stored(heads.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped-heads")
+    # can_link(a, b) implies that the set with the smaller n passes `whole`, and that both have enough for the smallest such set.
+    whole = f"{100 + percent} * cast(rest as long) >= {2 * percent} * cast(n as long)"
     split = grouped.groupBy("gram").agg(
-        F.max(F.struct("typical", "set_id", "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low <> high").select("gram", F.col("top.component").alias("main"))
-    apart = grouped.join(split, "gram").where("component <> main")
-    pairs = apart.alias("a").join(grouped.alias("b"), F.expr("a.gram = b.gram and a.component <> b.component") & can_link("a", "b"))
-    return links.union(stored(_compared(_pairs(pairs), sets, percent), "set-links"))
+        F.max(F.struct("typical", "set_id", "component")).alias("top"), F.min("component").alias("low"), F.max("component").alias("high"), F.expr(f"min(n) filter (where {whole})").alias("least")
+    ).where("low <> high and least is not null").select("gram", F.col("top.component").alias("main"), "least")
+    able = grouped.join(split, "gram").where(f"{100 + percent} * cast(rest as long) >= {percent} * (cast(n as long) + least)").withColumn("whole", F.expr(whole))
+    apart = able.where("component <> main")
+    meet = F.expr("a.gram = b.gram and a.component <> b.component") & can_link("a", "b")
+    smaller, larger = apart.where("whole").alias("a").join(able.alias("b"), meet), apart.where("not whole").alias("a").join(able.where("whole").alias("b"), meet)
+    pairs = _pairs(smaller).union(_pairs(larger)).distinct()
+    return links.union(stored(_compared(pairs, sets, percent), "set-links"))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from tributary.llm.storage import stored
 
 #: Principal dimensions of the grid.
 GRID = 8
+#: Random directions from whose images the principal ones are found.
+PROBES = 32
 #: Vectors in a block, and in the stretches that are compared directly.
 BLOCK = 1024
 DIRECT = 128
@@ -102,26 +104,39 @@ def _grid_order(vectors: DataFrame, least: float) -> DataFrame:
 
 
 def _principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """For each vector length, the leading principal directions of all unit vectors, from sums of products."""
+    """For each vector length, about the leading principal directions of all unit vectors.
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The covariance is never built: its products with a few random directions span nearly the same
+    space.  One row per component is fetched.  Any orthonormal axes give right links; these skip most.
+    """
+    probes = lambda size: np.random.default_rng(size).normal(size=(size, min(size, PROBES)))
+
+    def images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             sizes = np.asarray(batch.column("vector").value_lengths())
             for size in np.unique(sizes).tolist():
                 x = _units(_matrix(batch.filter(pa.array(sizes == size)).column("vector"), size))
-                x = np.hstack([x, np.ones((len(x), 1))])
-                totals[size] = totals.get(size, 0) + x.T @ x
+                totals[size] = totals.get(size, 0) + np.hstack([x.T @ (x @ probes(size)), x.sum(0)[:, None], np.full((size, 1), len(x))])
         for size, total in totals.items():
-            yield pa.record_batch([pa.array([size] * len(total), pa.int32()), pa.array(range(len(total)), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], names=["size", "i", "products"])
-
-    parts = vectors.select("vector").mapInArrow(sums, "size int, i int, products array<double>").select("size", "i", F.posexplode("products").alias("j", "product"))
-    axes: dict[int, np.ndarray] = {}
-    for row in parts.groupBy("size", "i", "j").agg(F.sum("product").alias("product")).collect():
-        axes.setdefault(row.size, np.zeros((row.size + 1, row.size + 1)))[row.i, row.j] = row.product
-    for size, total in axes.items():
-        mean = total[-1, :-1] / total[-1, -1]
-        axes[size] = np.linalg.eigh(total[:-1, :-1] / total[-1, -1] - np.outer(mean, mean))[1][:, ::-1][:, :GRID]
+            padded = np.hstack([total, np.zeros((size, PROBES + 2 - total.shape[1]))])
+            yield pa.record_batch([pa.array([size] * size, pa.int32()), pa.array(range(size), pa.int32()), pa.array(list(padded), pa.list_(pa.float64()))], names=["size", "i", "sums"])
+
+    parts = vectors.select("vector").mapInArrow(images, "size int, i int, sums array<double>")
+    added = parts.groupBy("size", "i").agg(F.array(*[F.sum(F.col("sums")[k]) for k in range(PROBES + 2)]).alias("sums"))
+    rows: dict[int, list[list[float]]] = {}
+    for row in added.orderBy("size", "i").collect():
+        rows.setdefault(row.size, []).append(row.sums)
+    axes = {}
+    for size, sums in rows.items():
+        total, directions = np.array(sums), probes(size)
+        k = directions.shape[1]
+        mean = total[:, k] / total[0, k + 1]
+        image = total[:, :k] / total[0, k + 1] - np.outer(mean, mean @ directions)
+        basis = np.linalg.qr(image)[0]
+        # within the basis, the covariance is what maps the directions to their images
+        inner = np.linalg.lstsq((basis.T @ directions).T, (basis.T @ image).T, rcond=None)[0]
+        axes[size] = basis @ np.linalg.eigh((inner + inner.T) / 2)[1][:, ::-1][:, :GRID]
     return axes
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tributary.llm import grams
 from tributary.llm.quality_classifier import PAIRS, features
-from tributary.llm.quality_rules import clean_documents, line_fault, text_measures
+from tributary.llm.quality_rules import clean_documents, line_fault, line_faults, text_measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXT = st.lists(st.sampled_from(["a", "A", "b", "é", "日本", "#x|", " ", "\n", "\t", " ", "\v"]), max_size=60).map("".join)
@@ -65,6 +65,33 @@ def test_rules_fault_furniture_and_pass_prose():
     assert line_fault("This site uses cookies.") == "notice"
 
 
+def test_notices_go_and_sentences_about_them_stay():
+    for line in ("Sign in to comment", "  Back to top", "© 2019 Example Press", "Diese Seite verwendet Cookies.", "Tous droits réservés", "Все права защищены"):
+        assert line_fault(line) == "notice", line
+    for line in ("She had to sign in to the guest book before the tour.", "He told us to log in to the old machine.", "It was a long way back to top form."):
+        assert line_fault(line) is None, line
+
+
+def test_runs_of_labels_are_menus_in_any_language():
+    prose = "The harbour was quiet, and nobody had seen the boat since Friday."
+    for menu in (["Home", "News", "Sport", "Contact us", "About"], ["Startseite", "", "Über uns", "Preise", " ", "Hilfe", "Kontakt"], ["首页", "新闻", "体育", "关于我们", "联系"], ["समाचार", "खेल", "मौसम", "संपर्क", "सहायता"]):
+        named = [m for m in menu if m.strip()]
+        assert [f for m, f in zip(menu, line_faults(menu)) if m.strip()] == ["navigation"] * len(named)
+        assert line_faults([prose, *menu, prose])[:: len(menu) + 1] == [None, None]
+        assert not any(line_faults(named[:4] + [prose] + named[:4]))
+    assert not any(line_faults(["Two eggs,", "some flour,", "a little milk,", "salt,", "and butter."]))
+    assert not any(line_faults(["- eggs", "- flour", "- milk", "- salt", "- butter"]))
+
+
+def test_menus_reject_a_document_and_words_are_counted_alike(spark):
+    # made-up texts: a menu alone, and lines whose words only an ideographic space parts
+    wide = "\n".join(["a|b|c|d|e|f　g"] + [f"word{i}　word{i}b" for i in range(60)])
+    rows = [(1, "\n".join(f"Topic{i}" for i in range(64))), (2, wide)]
+    out = {r.doc_id: r.cleaning for r in clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not out[1].base_failed and not out[1].kept and out[1].n_removed_words == out[1].n_words == 64
+    assert all(c.n_removed_words <= c.n_words for c in out.values())
+
+
 def test_cleaning_removes_lines_and_rejects_documents(spark):
     # made-up words, so that nothing repeats
     prose = "\n".join(" ".join(f"word{i}{k}" for k in range(12)) + "." for i in range(8))

@@ -33,19 +33,35 @@ _SYMBOL[list(SYMBOLS)] = True
 
 _MARKS = re.compile(r"[#*$%&<>{}\[\]=~^\\]|!!|\?\?")
 _SEPARATORS = re.compile(r"[|»›•·]| > ")
-#: Phrases of notices and page furniture; only lines of up to NOTICE_WORDS words are searched.
+
+#: So many labels in succession are a menu.
+MENU_LINES = 5
+#: A label has at most so many words and characters, starts with a letter or digit and has no punctuation of sentences or code.
+LABEL_WORDS, LABEL_CHARS = 4, 30
+_PUNCTUATED = re.compile(r"""[.,:;!?…"()\[\]{}<>=|#*$%@\\。、，：；！？।؟،؛]""")
+
+#: Phrases of notices, in lower case; only lines of up to NOTICE_WORDS words are searched.
 NOTICES = (
-    "accept cookies", "uses cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
-    "all rights reserved", "enable javascript", "javascript is disabled", "lorem ipsum", "sign in to", "log in to",
-    "subscribe to our newsletter", "click here to", "back to top", "skip to content",
+    "uses cookies", "use cookies", "cookie policy", "privacy policy", "terms of use", "terms of service", "all rights reserved", "enable javascript", "javascript is disabled", "lorem ipsum",
+    "verwendet cookies", "datenschutzerklärung", "nutzungsbedingungen", "alle rechte vorbehalten",
+    "utilise des cookies", "politique de confidentialité", "conditions d'utilisation", "tous droits réservés",
+    "utiliza cookies", "política de privacidad", "términos de uso", "todos los derechos reservados",
+    "política de privacidade", "todos os direitos reservados", "informativa sulla privacy", "tutti i diritti riservati",
+    "alle rechten voorbehouden", "wszelkie prawa zastrzeżone", "все права защищены", "版权所有", "隐私政策", "プライバシーポリシー",
 )
 NOTICE_WORDS = 25
-_NOTICE = re.compile("|".join(NOTICES), re.IGNORECASE)
+#: Calls to the reader, which sentences may hold too: they count only where a short line starts with one.
+CALLS = ("accept cookies", "accept all cookies", "sign in to", "log in to", "subscribe to our newsletter", "click here to", "back to top", "skip to content", "©")
+
+
+def _words(line: str) -> list[bytes]:
+    """The words as everywhere here: only ASCII white space parts them."""
+    return line.encode("utf-8", "replace").split()
 
 
 def line_fault(line: str) -> str | None:
-    """Name of the rule that the line fails, or None; a line without words passes."""
-    words = line.split()
+    """Name of the rule that the line fails by itself, or None; a line without words passes."""
+    words = _words(line)
     n = len(words)
     if not n:
         return None
@@ -53,15 +69,41 @@ def line_fault(line: str) -> str | None:
         return "punctuation"
     if len(_SEPARATORS.findall(line)) > max(2, n // 5):
         return "navigation"
-    if n >= 8 and 10 * sum(map(str.__eq__, words, words[1:])) > 3 * n:
+    if n >= 8 and 10 * sum(map(bytes.__eq__, words, words[1:])) > 3 * n:
         return "repetition"
     if n >= 8 and line.isupper():
         return "shouting"
-    if n <= NOTICE_WORDS and _NOTICE.search(line):
-        return "notice"
+    if n <= NOTICE_WORDS:
+        lowered = line.lower().strip()
+        if lowered.startswith(CALLS) or any(phrase in lowered for phrase in NOTICES):
+            return "notice"
     return None
 
 
+def _is_label(line: str) -> bool:
+    line = line.strip()
+    return len(line) <= LABEL_CHARS and line[:1].isalnum() and len(_words(line)) <= LABEL_WORDS and not _PUNCTUATED.search(line)
+
+
+def line_faults(lines: list[str]) -> list[str | None]:
+    """For each line of a text the rule that it fails, or None.
+
+    Besides the rules for single lines, MENU_LINES or more labels in succession are navigation in
+    any language; lines without words between them don't part them.
+    """
+    faults = [line_fault(line) for line in lines]
+    menu: list[int] = []
+    for i, line in enumerate([*lines, "."]):
+        if _is_label(line):
+            menu.append(i)
+        elif _words(line):
+            if len(menu) >= MENU_LINES:
+                for k in menu:
+                    faults[k] = faults[k] or "navigation"
+            menu = []
+    return faults
+
+
 def text_measures(text: np.ndarray) -> tuple[int, int, int, int]:
     """n_words, word_chars, n_symbols and n_repeat_words of a text's UTF-8 bytes."""
     words = word_hashes(text)
@@ -119,9 +161,9 @@ def _judge(raw: np.ndarray, valid: bool) -> dict:
     lines = raw.tobytes().decode("utf-8", "replace").split("\n")
     filled = [x for x in lines if x.strip(" \t\v\f\r")]
     passed, removed = [], 0
-    for line in lines:
-        if line_fault(line):
-            removed += len(line.split())
+    for line, fault in zip(lines, line_faults(lines)):
+        if fault:
+            removed += len(_words(line))
         else:
             passed.append(line)
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED * n_words

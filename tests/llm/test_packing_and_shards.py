@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from tributary.llm.packing import LENGTHS, pack, packed_sequences
+from tributary.llm.packing import LENGTHS, filled_sequences, pack, packed_sequences
 from tributary.llm.queries import quality_scores, shuffled_documents
 from tributary.llm.sharding import scattered_records, shuffled_shards, write_shards
 
@@ -37,6 +37,37 @@ def test_packing_is_whole_tight_and_downsized(spark, sf001):
     assert packed_sequences(odd.limit(0)).count() == 0
 
 
+def test_filled_sequences_give_every_document_back(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "é" * 25_000), (-4, "nul \0 byte")], "doc_id long, text string")
+    docs = docs.union(odd).selectExpr("*", "0 as sequence", "'x' as tokens")
+    parts, tokens, room = defaultdict(dict), 0, 0
+    for r in filled_sequences(docs).collect():
+        at = 0
+        for doc_id, start, size in zip(r.doc_ids, r.starts, r.sizes, strict=True):
+            parts[doc_id][start] = bytes(r.tokens[at : at + size])
+            at += size
+        assert at == len(r.tokens) and r.sequence_length == min(n for n in LENGTHS if n >= at)
+        tokens, room = tokens + at, room + r.sequence_length
+    assert {i: b"".join(p[k] for k in sorted(p)) for i, p in parts.items()} == {r.doc_id: (r.text or "").encode() + b"\xff" for r in docs.collect()}
+    assert tokens > 0.97 * room
+
+
+def test_token_lists_fill_sequences(spark):
+    rows = [(1, [5, 6, 7]), (2, None), (3, []), (4, list(range(1, 40))), (None, [8, None]), (1, [5, 6, 7])]
+    out = filled_sequences(spark.createDataFrame(rows, "doc_id int, ids array<int>"), content_column="ids", lengths=(8, 16), end_token=99).collect()
+    got = Counter()
+    for r in out:
+        at = 0
+        for doc_id, start, size in zip(r.doc_ids, r.starts, r.sizes, strict=True):
+            got[doc_id, start, tuple(r.tokens[at : at + size])] += 1
+            at += size
+        assert at == len(r.tokens) <= r.sequence_length
+    long = [*range(1, 40), 99]
+    assert got == Counter({(1, 0, (5, 6, 7, 99)): 2, (2, 0, (99,)): 1, (3, 0, (99,)): 1, (None, 0, (8, 99, 99)): 1, (4, 0, tuple(long[:16])): 1, (4, 16, tuple(long[16:32])): 1, (4, 32, tuple(long[32:])): 1})
+    assert filled_sequences(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
 def test_packing_costs_no_more_than_one_length():
     draw = random.Random(1)
     sizes = [draw.randint(1, 16384) if i % 9 == 0 else draw.randint(1, 1500) for i in range(3000)]
@@ -96,4 +127,5 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_dir):
         assert 0 < docs.count() < before.count(), name
     assert docs.groupBy("doc_id", "text").count().where("count > 1").isEmpty()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
-    assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    packed_ids = {i for r in packed.select("doc_ids").collect() for i in r.doc_ids}
+    assert packed_ids == {r.doc_id for r in docs.select("doc_id").collect()}

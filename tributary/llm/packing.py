@@ -13,8 +13,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tributary.llm.grams import text_bytes
 
 #: Permitted sequence lengths, in tokens of a byte-level vocabulary.
 LENGTHS = (2048, 4096, 8192, 16384)
@@ -22,6 +26,11 @@ LENGTHS = (2048, 4096, 8192, 16384)
 OVERHEAD = 64
 #: Pieces that one task packs together; more would hardly fill sequences better.
 PIECES_PER_TASK = 50_000
+#: Bytes of contents that one task puts into sequences, and that it hands on at a time.
+BYTES_PER_TASK = 64 << 20
+BYTES_AT_ONCE = 8 << 20
+#: The byte after each text; UTF-8 never has it.
+TEXT_END = 0xFF
 
 
 def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, overhead: int = OVERHEAD) -> tuple[np.ndarray, np.ndarray]:
@@ -97,3 +106,82 @@ def packed_sequences(docs: DataFrame, id_column: str = "doc_id", text_column: st
     of_id = pieces.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {of_id}, piece long, start long, size long, sequence long, sequence_length long, offset long"
     return pieces.repartition(int(tasks)).mapInArrow(packed, schema)
+
+
+def filled_sequences(docs: DataFrame, id_column: str = "doc_id", content_column: str = "text", lengths: Sequence[int] = LENGTHS, end_token: int = 0) -> DataFrame:
+    """Training sequences, one row each: sequence, sequence_length, doc_ids, starts, sizes and tokens.
+
+    The contents are texts, whose tokens are their UTF-8 bytes and TEXT_END, or lists of token ids,
+    each followed by ``end_token``.  ``tokens`` (binary, or a list of ids) joins the pieces that the
+    sequence holds; the lists ``doc_ids``, ``starts`` and ``sizes`` name them in that order, ``starts``
+    being a piece's first token within its document.  Documents longer than the longest sequence
+    are cut.  Nothing is dropped: null and empty contents are an end mark alone, repeated rows are
+    packed each, ids may be null; a null among token ids counts as ``end_token``.  Other columns
+    are ignored.
+    """
+    longest = max(lengths)
+    kind = docs.schema[content_column].dataType
+    is_text = not isinstance(kind, T.ArrayType)
+    content = F.col(content_column) if is_text else F.transform(F.col(content_column).cast("array<int>"), lambda t: F.coalesce(t, F.lit(end_token)))
+    rows = docs.select(F.col(id_column).alias("doc_id"), content.alias("content"))
+    width, mark = (1, np.array([TEXT_END], np.uint8)) if is_text else (4, np.array([end_token], np.int32))
+    length = F.coalesce(F.octet_length("content") if is_text else F.size("content"), F.lit(0)).cast("long")
+    total = rows.agg(F.sum(F.greatest(length, F.lit(0)) * width), F.sum(F.ceil((F.greatest(length, F.lit(0)) + 1) / longest))).first()
+    tasks = max(1, -(-(total[0] or 0) // BYTES_PER_TASK), -(-(total[1] or 0) // PIECES_PER_TASK))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, starts, parts, held = [], [], [], 0
+            for i, tokens in enumerate(text_bytes(batch.column("content")) if is_text else _token_lists(batch.column("content"))):
+                tokens = np.concatenate([tokens, mark])
+                for start in range(0, len(tokens), longest):
+                    owner.append(i)
+                    starts.append(start)
+                    parts.append(tokens[start : start + longest].tobytes())
+                    held += len(parts[-1])
+                    if held >= BYTES_AT_ONCE:
+                        yield _cut_rows(batch, owner, starts, parts)
+                        owner, starts, parts, held = [], [], [], 0
+            yield _cut_rows(batch, owner, starts, parts)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        if not (batches := [b for b in batches if b.num_rows]):
+            return
+        pieces = pa.Table.from_batches(batches)
+        sizes = pc.binary_length(pieces["content"]).to_numpy().astype(np.int64) // width
+        place, room = pack(sizes, lengths)
+        order = np.argsort(place, kind="stable")
+        edges = np.searchsorted(place[order], np.arange(len(room) + 1))
+        first = TaskContext.get().partitionId() << 32
+        step = max(1, BYTES_AT_ONCE // (longest * width))
+        for a in range(0, len(room), step):
+            b = min(a + step, len(room))
+            own = pieces.take(pa.array(order[edges[a] : edges[b]])).combine_chunks()
+            ends = pa.array(edges[a : b + 1] - edges[a], pa.int32())
+            listed = lambda values: pa.ListArray.from_arrays(ends, values)
+            contents = own["content"].to_pylist()
+            joined = [b"".join(contents[i:j]) for i, j in zip(ends.to_pylist(), ends.to_pylist()[1:])]
+            tokens = pa.array(joined, pa.binary()) if is_text else pa.array([np.frombuffer(t, np.int32) for t in joined], pa.list_(pa.int32()))
+            flat = lambda name: own[name].chunk(0) if own[name].num_chunks else pa.array([], own[name].type)
+            yield pa.record_batch(
+                [pa.array(first + np.arange(a, b)), pa.array(room[a:b].astype(np.int64)), listed(flat("doc_id")), listed(flat("start")), listed(pa.array(sizes[order[edges[a] : edges[b]]], pa.int64())), tokens],
+                names=["sequence", "sequence_length", "doc_ids", "starts", "sizes", "tokens"],
+            )
+
+    of_id = rows.schema["doc_id"].dataType.simpleString()
+    pieces = rows.mapInArrow(cut, f"doc_id {of_id}, start long, content binary").repartition(int(tasks))
+    return pieces.mapInArrow(fill, f"sequence long, sequence_length long, doc_ids array<{of_id}>, starts array<long>, sizes array<long>, tokens {'binary' if is_text else 'array<int>'}")
+
+
+def _token_lists(column: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each list; null gives none."""
+    ids, at = column.flatten().to_numpy(zero_copy_only=False).astype(np.int32), 0
+    for n in column.value_lengths().fill_null(0).to_pylist():
+        yield ids[at : at + n]
+        at += n
+
+
+def _cut_rows(batch: pa.RecordBatch, owner: list[int], starts: list[int], parts: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch([batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(starts, pa.int64()), pa.array(parts, pa.binary())], names=["doc_id", "start", "content"])

@@ -16,7 +16,7 @@ from tributary.llm.embedding_join import near_vectors
 from tributary.llm.exact_search import top_scores
 from tributary.llm.html_text import with_main_text
 from tributary.llm.jaccard_join import near_duplicates
-from tributary.llm.packing import packed_sequences
+from tributary.llm.packing import filled_sequences
 from tributary.llm.pieces import decoded, encoded, piece_table
 from tributary.llm.quality_classifier import scored, train
 from tributary.llm.quality_rules import clean_documents
@@ -57,8 +57,8 @@ def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document lies in training sequences of four permitted lengths."""
-    return packed_sequences(_documents(spark, data_dir))
+    """Training sequences of four permitted lengths that hold every document."""
+    return filled_sequences(_documents(spark, data_dir))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

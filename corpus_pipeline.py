@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in four stages.
 
 Every stage takes (spark, docs, data_dir) and works on all documents that the one before kept.
-The first three return documents with their columns; the last returns where they lie in the
-training sequences.
+The first three return documents with their columns; the last returns the training sequences
+that hold them.  Null and empty texts fail the quality rules; repeated rows are near duplicates,
+of which one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.jaccard_join import near_duplicates
-from tributary.llm.packing import packed_sequences
+from tributary.llm.packing import filled_sequences
 from tributary.llm.quality_classifier import scored, train
 from tributary.llm.quality_rules import clean_documents
 from tributary.llm.queries import held_out
@@ -43,7 +44,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents packed into sequences of several permitted lengths."""
-    return packed_sequences(docs)
+    return filled_sequences(docs)
 
 
 STAGES = [("quality classifier", keep_good), ("quality rules", keep_clean), ("near duplicates", keep_distinct), ("packing", pack)]

@@ -58,8 +58,11 @@ def lay_out_by_two(spark: SparkSession, table: str, first: str, second: str, fil
     rows = spark.table(table)
     # Equal rows are told apart by where they lie, which a repeated task finds unchanged.
     placed = rows.withColumn("__tie", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    stripe = F.spark_partition_id()
-    striped = materialize(placed.repartitionByRange(max(1, math.isqrt(files)), first, second, "__tie").withColumn("__stripe", stripe))
+    # Several tasks share a stripe, so that none handles more than about one file's rows.
+    stripes = max(1, math.isqrt(files))
+    tasks = math.ceil(files / stripes)
+    stripe = F.floor(F.spark_partition_id() / tasks)
+    striped = materialize(placed.repartitionByRange(stripes * tasks, first, second, "__tie").withColumn("__stripe", stripe))
     up = F.col("__stripe") % 2 == 0
     order = ["__stripe", F.asc(F.when(up, F.col(second))), F.desc(F.when(~up, F.col(second))), "__tie"]
     laid = striped.repartitionByRange(files, *order).sortWithinPartitions(*order).select(rows.columns)

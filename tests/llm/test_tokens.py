@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -10,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tributary.llm.pieces import decoded, encoded, piece_table
 from tributary.llm.queries import document_tokens
 from tributary.llm.token_counts import safe_parts, with_token_counts
+from tributary.session import work_root
 
 ODD_TEXTS = [
     None, "", " ", "  a  b ", "\ta\n\nb", "ＡＢ ﬁ é", "x y", "▁a ▁ ▁▁b", "<s> </s> <unk>", "\x00a", "日本語 🎉👩‍👩‍👧 ok", "a" * 500, "ab" * 300 + " end", "   " * 50 + "x", "The cat sat on the mat.",
@@ -41,6 +43,23 @@ def test_every_document_is_encoded(spark, model_path, sf0001):
     assert all(r.tokens == model.encode(texts[r.doc_id]) and r.decoded == texts[r.doc_id].replace("▁", " ") for r in rows)
 
 
+def _bytes_below(folder):
+    return sum(os.path.getsize(os.path.join(top, f)) for top, _, files in os.walk(folder.removeprefix("file:")) for f in files)
+
+
+def test_many_parts_share_words_and_only_distinct_words_are_stored(spark, model_path, monkeypatch):
+    monkeypatch.setattr("tributary.llm.pieces.PART_BYTES", 10_000)
+    monkeypatch.setattr("tributary.llm.pieces.PARTS_A_BLOCK", 7)
+    # Made-up texts: few words in random order, and copies of one text.
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["tea", "Wörter", "counted", "x1", "🎉"], k=500)) for _ in range(150)] + ["same words again"] * 50
+    model, pieces = SentencePieceProcessor(model_file=model_path), piece_table(spark, model_path)
+    before = _bytes_below(work_root(spark))
+    out = encoded(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), pieces)
+    assert _bytes_below(work_root(spark)) - before < sum(map(len, texts)) / 5
+    assert {r.id: r.tokens for r in out.collect()} == dict(enumerate(map(model.encode, texts)))
+
+
 def test_counts_equal_the_library(spark, model_path, sf001):
     model = SentencePieceProcessor(model_file=model_path)
     texts = ODD_TEXTS + ["one two  three\n" * 20_000, "word " * 30_000, "x" * 200_000]

@@ -7,12 +7,14 @@ import os
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tributary.llm import token_alignment
 from tributary.llm.queries import aligned_documents
-from tributary.llm.token_alignment import aligned_tokens, byte_alphabet, with_link_measures
+from tributary.llm.token_alignment import aligned_batches, aligned_tokens, byte_alphabet, with_link_measures
 
 ODD_TEXTS = [None, "", " ", "  a  b ", "▁a", "<s> x </s> <|endoftext|> <unk>", "\x00a", "日本語 🎉👩‍👩‍👧 ok", "a" * 500, "x\n\n y\t", "ﬁ é", "long text " * 3000]
 
@@ -78,3 +80,17 @@ def test_every_document_is_measured(spark, sf0001, paths):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
     want = dict(zip([r.doc_id for r in docs], measures(walked([r.text for r in docs], *paths))))
     assert {r.doc_id: tuple(r)[1:] for r in aligned_documents(spark, sf0001).collect()} == want
+
+
+def test_repeated_words_are_encoded_once_in_blocks_of_bounded_size(paths, monkeypatch):
+    encoded, align = [], token_alignment._aligned
+    monkeypatch.setattr(token_alignment, "_aligned", lambda words, *files: encoded.append(len(words)) or align(words, *files))
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 100_000)
+    # Made-up texts: three words over and over, a changed text between them, and one text in each batch.
+    texts = ["tea counted twice " * 1000 + "end", None, "tea ▁a counted"] * 20
+    batches = [pa.record_batch({"row": [i], "__text": pa.array([t], pa.string())}) for i, t in enumerate(texts)]
+    rows = [r for batch in aligned_batches(iter(batches), ["row"], *paths) for r in batch.to_pylist()]
+    assert len(encoded) > 2 and max(encoded) < 10
+    for r, groups in zip(rows, walked(texts, *paths), strict=True):
+        assert (r["a"], r["b"]) == ([i for a, _ in groups for i in a], [i for _, b in groups for i in b])
+        assert list(zip(r["a_sizes"], r["b_sizes"])) == [(len(a), len(b)) for a, b in groups]

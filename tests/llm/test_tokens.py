@@ -60,6 +60,18 @@ def test_many_parts_share_words_and_only_distinct_words_are_stored(spark, model_
     assert {r.id: r.tokens for r in out.collect()} == dict(enumerate(map(model.encode, texts)))
 
 
+def test_texts_are_encoded_where_they_are_read(spark, model_path, monkeypatch):
+    monkeypatch.setattr("tributary.llm.pieces.PART_BYTES", 2_000)
+    monkeypatch.setattr("tributary.llm.pieces.KNOWN_WORDS", 300)
+    # Made-up words, of which some come back after they were forgotten.
+    draw = random.Random(7)
+    texts = ODD_TEXTS + [" ".join("".join(draw.choices("aeinrst日\n.", k=draw.randint(1, 9))) for _ in range(80)) for _ in range(60)] * 2
+    model, pieces = SentencePieceProcessor(model_file=model_path), piece_table(spark, model_path)
+    out = encoded(spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1), pieces)
+    assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.tokens for r in out.collect()} == {i: model.encode(t or "") for i, t in enumerate(texts)}
+
+
 def test_counts_equal_the_library(spark, model_path, sf001):
     model = SentencePieceProcessor(model_file=model_path)
     texts = ODD_TEXTS + ["one two  three\n" * 20_000, "word " * 30_000, "x" * 200_000]
